@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.functions.common import col_
 from tickflow.schemas import PERSON_TEXT_FIELDS
@@ -72,7 +73,7 @@ def person_problems(p: Column) -> Column:
     return F.when(~p["is_object"], F.array(F.lit("not_object"))).otherwise(found)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """NFC-normalise, trim white space and lower-case names (Arrow-batched; Spark has no NFC function)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())

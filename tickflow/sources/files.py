@@ -15,6 +15,13 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(landed_path(data_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_landed_stream(
     spark: SparkSession,
     data_dir: str,
@@ -24,11 +31,16 @@ def read_landed_stream(
 ) -> DataFrame:
     """Stream the landed table `name` from `data_dir` with a declared schema.
 
-    A file stream needs a folder, so the folder is read and filtered to the
-    table's files; new files that land under the same name are picked up by
-    later micro-batches.
+    A table written by Spark is a folder `<name>.parquet/` and is streamed
+    as such. Otherwise the table's files lie directly in `data_dir`, named
+    `<name>.parquet` or `<name>-<anything>.parquet`; the folder is streamed
+    and filtered to them, and files that land later are picked up by later
+    micro-batches.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    folder = landed_path(data_dir, name)
+    if _is_dir(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(data_dir)
