@@ -49,8 +49,9 @@ def kept_count(data: Column) -> Column:
 
     0 for a null list.
     """
-    first_bad = F.array_position(F.transform(data, lambda x: is_complete(x)), False)
-    return F.coalesce(F.when(first_bad == 0, F.size(data)).otherwise(first_bad - 1), F.lit(0)).cast("int")
+    # A trailing `false` marks the end, so the first `false` is found in one pass.
+    flags = F.array_append(F.transform(data, lambda x: is_complete(x)), F.lit(False))
+    return F.coalesce(F.array_position(flags, False) - 1, F.lit(0)).cast("int")
 
 
 def kept_elements(data: Column, on_incomplete: str = "stop") -> Column:
@@ -61,8 +62,8 @@ def kept_elements(data: Column, on_incomplete: str = "stop") -> Column:
     """
     indexed = F.transform(data, lambda x, i: F.struct(i.alias("pos"), x.alias("x")))
     if on_incomplete == "stop":
-        n = kept_count(data)
-        return F.filter(indexed, lambda e: e["pos"] < n)
+        # slice evaluates the count once per frame, not once per element
+        return F.slice(indexed, F.lit(1), kept_count(data))
     if on_incomplete == "skip":
         return F.filter(indexed, lambda e: is_complete(e["x"]))
     raise ValueError(f"on_incomplete must be 'stop' or 'skip', not {on_incomplete!r}")

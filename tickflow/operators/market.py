@@ -2,8 +2,8 @@
 
 Aggregations go through Spark's partial (map-side) aggregation, so a symbol
 holding a large share of all trades adds no shuffle skew. Scans that need
-the previous trades of a symbol use `ordered.with_preceding`, which windows
-per (symbol, minute) rather than per symbol.
+the previous trades of a symbol use `ordered`, which windows per (symbol,
+time bucket) with buckets sized by row count, rather than per symbol.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.common import HOUR_MS, MINUTE_MS, floor_ms, is_finite, utc_day
 from tickflow.operators.bars import ohlcv_bars
 from tickflow.operators.dimensions import active_symbols, bounded_broadcast
-from tickflow.operators.ordered import previous_values, with_preceding
+from tickflow.operators.ordered import previous_values, rolling_frame
 from tickflow.operators.ranks import nearest_rank
 
 ORDER = ("timestamp_unix", "id")
@@ -87,7 +87,7 @@ def last_price_per_symbol(store: DataFrame) -> DataFrame:
 
 
 def trade_returns(store: DataFrame) -> DataFrame:
-    with_prev = previous_values(_minute(usable_trades(store)), ["symbol"], ORDER, "_minute", {"prev_price": "price"})
+    with_prev = previous_values(usable_trades(store), ["symbol"], ORDER, "timestamp_unix", {"prev_price": "price"})
     return with_prev.select(
         "id",
         "symbol",
@@ -98,8 +98,7 @@ def trade_returns(store: DataFrame) -> DataFrame:
 
 
 def moving_average_price(store: DataFrame, n: int = 20) -> DataFrame:
-    scan = with_preceding(_minute(usable_trades(store)), ["symbol"], ORDER, "_minute", n - 1)
-    frame = Window.partitionBy("symbol", "_minute").orderBy("_seq").rowsBetween(-(n - 1), 0)
+    scan, frame = rolling_frame(usable_trades(store), ["symbol"], ORDER, "timestamp_unix", n - 1)
     return (
         scan.select(
             "id",
@@ -115,7 +114,7 @@ def moving_average_price(store: DataFrame, n: int = 20) -> DataFrame:
 
 
 def hourly_volatility(store: DataFrame) -> DataFrame:
-    with_prev = previous_values(_minute(usable_trades(store)), ["symbol"], ORDER, "_minute", {"_prev": "price"})
+    with_prev = previous_values(usable_trades(store), ["symbol"], ORDER, "timestamp_unix", {"_prev": "price"})
     log_ret = F.log(F.try_divide(F.col("price").cast("double"), F.col("_prev").cast("double")))
     return (
         with_prev.withColumn("_ret", log_ret)

@@ -103,7 +103,7 @@ def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
     """
     rows = []
     for t in sorted(spark.catalog.listTables(namespace), key=lambda t: t.name):
-        for i, c in enumerate(spark.catalog.listColumns(t.name, namespace), start=1):
+        for i, c in enumerate(spark.catalog.listColumns(f"`{namespace}`.`{t.name}`"), start=1):
             rows.append((t.name, i, c.name, c.dataType.lower()))
     schema = "table_name STRING, ordinal INT, col_name STRING, data_type STRING"
     return spark.createDataFrame(rows, schema)
