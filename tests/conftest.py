@@ -13,7 +13,7 @@ def data_root() -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="tickflow-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("tickflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
