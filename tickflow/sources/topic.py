@@ -55,6 +55,9 @@ def read_topic(
     topic record columns.
     """
     if servers:
+        from tickflow.streaming.connectors import KAFKA_FORMAT, require_connector
+
+        require_connector(spark, KAFKA_FORMAT)
         opts = kafka_options(servers, topic, starting=starting, ending=None if streaming else ending)
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**opts).load()

@@ -23,6 +23,9 @@ def topic_records(messages: DataFrame, topic: str) -> DataFrame:
 
 def publish_kafka(messages: DataFrame, topic: str, servers: str, checkpoint: str | None = None):
     """Write messages to Kafka (connector jar required); streaming when `messages` is a stream."""
+    from tickflow.streaming.connectors import KAFKA_FORMAT, require_connector
+
+    require_connector(messages.sparkSession, KAFKA_FORMAT)
     out = topic_records(messages, topic).select("key", "value")
     opts = {"kafka.bootstrap.servers": servers, "topic": topic}
     if messages.isStreaming:
