@@ -51,12 +51,22 @@ def create_keyed_log(spark: SparkSession, name: str, schema: T.StructType, key:
     tables.create_table(spark, name, schema, key=key)
 
 
+def _write_nonempty(batch: DataFrame, table: str, gen: str, batch_id: int) -> None:
+    """Write a micro-batch's rows unless there are none (watermark-only batches emit nothing)."""
+    batch = batch.persist()
+    try:
+        if not batch.isEmpty():
+            tables.write_batch(batch, table, gen, batch_id)
+    finally:
+        batch.unpersist()
+
+
 def start_update_log(aggregated: DataFrame, table: str, checkpoint: str, generation: str = "g0") -> StreamingQuery:
     """Append each batch's changed groups of an update-mode aggregation to `table`."""
     gen = writer_generation(generation, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write_batch(batch, table, gen, batch_id)
+        _write_nonempty(batch, table, gen, batch_id)
 
     return start_foreach_batch(aggregated, write, checkpoint, output_mode="update")
 
@@ -149,6 +159,6 @@ def start_append_table(stream: DataFrame, table: str, checkpoint: str, generatio
     gen = writer_generation(generation, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write_batch(batch, table, gen, batch_id)
+        _write_nonempty(batch, table, gen, batch_id)
 
     return start_foreach_batch(stream, write, checkpoint, output_mode="append")
