@@ -37,3 +37,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def new_namespace(prefix: str) -> str:
     """A fresh catalog namespace name for the tables of one job run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write `df` as Parquet to a fresh folder under the shared checkpoint root and read it back.
+
+    For inputs that are costly to recompute (e.g. decoded JSON) and are read
+    by several passes; the written table also cuts the lineage.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
