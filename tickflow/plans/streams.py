@@ -216,9 +216,8 @@ def stream_windowed_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade counts per symbol in ten-minute windows sliding every minute."""
-    return _run_update_log(spark, data_dir, "sliding-counts", agg.sliding_counts, ["symbol", "window_start"]).select(
-        "symbol", "window_start", "trades"
-    )
+    slices = _run_update_log(spark, data_dir, "sliding-counts", agg.minute_counts, ["symbol", "slice_start"])
+    return agg.sliding_counts(slices, 600_000, 60_000).select("symbol", "window_start", "trades")
 
 
 def ohlcv_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:

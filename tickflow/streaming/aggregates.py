@@ -119,18 +119,31 @@ def windowed_vwap(decoded: DataFrame, width_ms: int = 300_000) -> DataFrame:
     )
 
 
-def sliding_counts(decoded: DataFrame, width_ms: int = 600_000, step_ms: int = MINUTE_MS) -> DataFrame:
-    """Counts per symbol in windows [w, w + width) for every w that is a multiple of `step_ms`."""
-    last = floor_ms("timestamp_unix", step_ms)
-    starts = F.sequence(last - F.lit(width_ms - step_ms), last, F.lit(step_ms).cast("long"))
+def minute_counts(decoded: DataFrame, step_ms: int = MINUTE_MS) -> DataFrame:
+    """Trades per symbol and `step_ms` slice: the state behind sliding-window counts."""
     return (
         decoded.where(F.col("symbol").isNotNull() & F.col("timestamp_unix").isNotNull())
-        .select("symbol", F.explode(starts).alias("window_start"))
-        .groupBy("symbol", "window_start")
+        .groupBy("symbol", floor_ms("timestamp_unix", step_ms).alias("slice_start"))
         .agg(F.count(F.lit(1)).alias("trades"))
     )
 
 
+def sliding_counts(slices: DataFrame, width_ms: int = 600_000, step_ms: int = MINUTE_MS) -> DataFrame:
+    """Counts per symbol in windows [w, w + width) for every w that is a multiple of `step_ms`.
+
+    Built from per-slice counts: each slice adds its count to the
+    width/step windows covering it. The stream keeps one state row per
+    slice instead of one per window, and the expansion runs on counts, not
+    on trades.
+    """
+    starts = F.sequence(F.col("slice_start") - F.lit(width_ms - step_ms), F.col("slice_start"), F.lit(step_ms).cast("long"))
+    return (
+        slices.select("symbol", F.explode(starts).alias("window_start"), "trades")
+        .groupBy("symbol", "window_start")
+        .agg(F.sum("trades").alias("trades"))
+    )
+
+
 def watermarked_bars(records: DataFrame, watermark: str = "1 minute", width: str = "1 minute") -> DataFrame:
     """Bars closed by an event-time watermark (append mode); trades behind the watermark are dropped."""
     decoded = (
