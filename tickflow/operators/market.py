@@ -16,6 +16,7 @@ from tickflow.operators.bars import ohlcv_bars
 from tickflow.operators.dimensions import active_symbols, bounded_broadcast
 from tickflow.operators.ordered import previous_values, rolling_frame
 from tickflow.operators.ranks import nearest_rank
+from tickflow.session import materialize
 
 ORDER = ("timestamp_unix", "id")
 
@@ -346,3 +347,25 @@ def symbol_return_correlation(store: DataFrame, k: int = 10) -> DataFrame:
         F.coalesce("minutes", F.lit(0)).alias("minutes"),
         F.when(ok, F.col("_corr")).alias("corr"),
     )
+
+
+def symbol_gap_alerts(store: DataFrame, factor: float = 10.0, min_gap_ms: int = 60_000) -> DataFrame:
+    """Gaps between consecutive trades far longer than the symbol's usual gap: likely feed outages.
+
+    A gap is flagged when it exceeds `factor` times the symbol's lower median
+    gap and is at least `min_gap_ms`. The previous trade comes from the
+    bucketed ordered scan and the median from the exact rank selection, so
+    neither step holds a whole symbol in one task.
+    """
+    with_prev = previous_values(usable_trades(store), ["symbol"], ORDER, "timestamp_unix", {"gap_start": "timestamp_unix"})
+    gaps = with_prev.where(F.col("gap_start").isNotNull()).select(
+        "symbol", "gap_start", F.col("timestamp_unix").alias("gap_end"), (F.col("timestamp_unix") - F.col("gap_start")).alias("gap_ms")
+    )
+    # Read by every selection pass and the final join: written once rather than rescanned in order each time.
+    gaps = materialize(gaps, "trade-gaps")
+    medians = nearest_rank(gaps, ["symbol"], "gap_ms", {"median_gap_ms": 0.5}).drop("n")
+    return (
+        gaps.join(medians, "symbol")
+        .where((F.col("gap_ms") > F.lit(factor) * F.col("median_gap_ms")) & (F.col("gap_ms") >= min_gap_ms))
+        .select("symbol", "gap_start", "gap_end", "gap_ms", "median_gap_ms")
+    )

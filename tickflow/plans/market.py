@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions.ids import random_uuid
+from tickflow.functions.messages import encode_trade
 from tickflow.operators import clustering, market
 from tickflow.sources.files import read_landed
 
@@ -133,18 +135,19 @@ def symbol_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored trades serialised back into topic messages."""
-    from tickflow.functions.messages import encode_trade
-
     return _store(spark, data_dir).select("id", encode_trade().alias("message"))
 
 
 def assign_random_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh random UUID for every stored trade."""
-    from tickflow.functions.ids import random_uuid
-
     return _store(spark, data_dir).select("id", random_uuid().alias("new_id"))
 
 
+def symbol_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading gaps over ten times a symbol's median gap (and at least a minute): feed-outage alerts."""
+    return market.symbol_gap_alerts(_store(spark, data_dir), 10.0, 60_000)
+
+
 # Reference SQL (DuckDB, over views named after the tables) for the jobs above.
 # A shared fragment: the usable trades.
 _USABLE = """(SELECT * FROM trade_store WHERE symbol IS NOT NULL AND timestamp_unix IS NOT NULL
@@ -288,6 +291,16 @@ SELECT id, u.symbol, timestamp_unix, notional, median_notional
 FROM u JOIN m USING (symbol) WHERE notional >= 50 * median_notional
 """
 
+SYMBOL_GAP_ALERTS_SQL = f"""
+WITH g AS (SELECT symbol, lag(timestamp_unix) OVER (PARTITION BY symbol ORDER BY timestamp_unix, id) AS gap_start,
+                  timestamp_unix AS gap_end
+           FROM {_USABLE}),
+gaps AS (SELECT symbol, gap_start, gap_end, gap_end - gap_start AS gap_ms FROM g WHERE gap_start IS NOT NULL),
+m AS (SELECT symbol, quantile_disc(gap_ms, 0.5) AS median_gap_ms FROM gaps GROUP BY 1)
+SELECT symbol, gap_start, gap_end, gap_ms, median_gap_ms
+FROM gaps JOIN m USING (symbol) WHERE gap_ms > 10 * median_gap_ms AND gap_ms >= 60000
+"""
+
 SYMBOL_RETURN_CORRELATION_SQL = f"""
 WITH top AS (SELECT symbol FROM {_USABLE} GROUP BY 1 ORDER BY count(*) DESC, symbol LIMIT 10),
 closes AS (SELECT symbol, timestamp_unix - timestamp_unix % 60000 AS m, arg_max(price, (timestamp_unix, id)) AS close
