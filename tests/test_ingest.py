@@ -220,3 +220,21 @@ def test_micro_batch_preview(spark, sf0001, capsys):
     batch_ids = [b for b, _ in got]
     assert len(set(batch_ids)) == len(batch_ids)
     assert sum(n for _, n in got) == len(m.distinct_records(sf0001, "trade_messages"))
+
+
+def test_stable_ids_rerun_replaces_rows(spark, sf0001):
+    """Running the stable-id ingest again on a new checkpoint leaves each record once in the keyed read."""
+    work = tempfile.mkdtemp(prefix="stable-")
+    ns = "stable_rerun_test"
+    tables.create_namespace(spark, ns, os.path.join(work, "tables"))
+    table = f"{ns}.trades"
+    for run in ("first", "second"):
+        streams.run_trade_ingest(
+            spark, "market_trades", table, os.path.join(work, run), landed_dir=sf0001, landed_name="trade_messages",
+            ids="stable",
+        )
+    stored = tables.scan_table(spark, table)
+    distinct = len(m.distinct_records(sf0001, "trade_messages"))
+    assert stored.count() == 2 * distinct
+    keyed = tables.latest_per_key(stored.select("id", "symbol", "source_offset"), ["id"], ["source_offset"])
+    assert keyed.count() == distinct
