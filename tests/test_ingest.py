@@ -238,3 +238,42 @@ def test_stable_ids_rerun_replaces_rows(spark, sf0001):
     assert stored.count() == 2 * distinct
     keyed = tables.latest_per_key(stored.select("id", "symbol", "source_offset"), ["id"], ["source_offset"])
     assert keyed.count() == distinct
+
+
+def test_recovery_sequence(spark, sf0001):
+    """Crash after a write but before its commit, restart, new data, truncate, restart: each row stored once."""
+    import glob
+
+    arrow = pq.read_table(os.path.join(sf0001, "trade_messages.parquet"))
+    recs = arrow.to_pandas()
+    land, work = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="recovery-")
+    ns = "recovery_test"
+    tables.create_namespace(spark, ns, os.path.join(work, "tables"))
+    table, ckpt = f"{ns}.trades", os.path.join(work, "checkpoint")
+
+    def run():
+        streams.run_trade_ingest(spark, "market_trades", table, ckpt, landed_dir=land, landed_name="trade_messages")
+        return tables.scan_table(spark, table)
+
+    def positions(df):
+        return sorted((r[0], r[1]) for r in df.select("source_partition", "source_offset").collect())
+
+    def expected(lo, hi):
+        part = recs.iloc[lo:hi].drop_duplicates(["topic", "partition", "offset"])
+        return sorted(zip(part.partition, part.offset))
+
+    third = len(recs) // 3
+    pq.write_table(arrow.slice(0, third), os.path.join(land, "trade_messages.parquet"))
+    assert positions(run()) == expected(0, third)
+
+    # The crash: batch 0 was written but its commit never landed, so the restart runs it again.
+    for f in glob.glob(os.path.join(ckpt, "commits", "0")) + glob.glob(os.path.join(ckpt, "commits", ".0.crc")):
+        os.remove(f)
+    assert positions(run()) == expected(0, third)
+
+    pq.write_table(arrow.slice(third, third), os.path.join(land, "trade_messages-0002.parquet"))
+    assert positions(run()) == expected(0, 2 * third)
+
+    tables.truncate(spark, table)
+    pq.write_table(arrow.slice(2 * third), os.path.join(land, "trade_messages-0003.parquet"))
+    assert positions(run()) == expected(2 * third, len(recs))
