@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.functions.ids import random_uuid
 from tickflow.functions.messages import encode_trade
