@@ -277,3 +277,53 @@ def test_recovery_sequence(spark, sf0001):
     tables.truncate(spark, table)
     pq.write_table(arrow.slice(2 * third), os.path.join(land, "trade_messages-0003.parquet"))
     assert positions(run()) == expected(2 * third, len(recs))
+
+
+def test_watermarked_bars_close_in_order_and_drop_late_trades(spark):
+    """Bars close once the one-minute watermark passes them; a trade behind the watermark is dropped."""
+    import datetime as dt
+    import json as js
+
+    import pyarrow as pa
+
+    from tickflow.schemas import TOPIC_SCHEMA
+    from tickflow.streaming import aggregates as agg
+
+    land, work = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="bars-")
+    ns = "bars_watermark_test"
+    tables.create_namespace(spark, ns, os.path.join(work, "tables"))
+    table, ckpt = f"{ns}.bars", os.path.join(work, "checkpoint")
+    offset = [0]
+
+    def land_step(step, trades):
+        # Made-up trades for the test: (trade time ms, price, volume) of one symbol.
+        rows = []
+        for t, p, v in trades:
+            payload = js.dumps({"symbol": "S", "price": p, "volume": v, "timestamp_unix": t, "conditions": None})
+            broker = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=offset[0])
+            rows.append((None, payload.encode(), "market_trades", 0, offset[0], broker, 0))
+            offset[0] += 1
+        cols = list(zip(*rows))
+        arrays = [
+            pa.array(cols[0], pa.binary()), pa.array(cols[1], pa.binary()), pa.array(cols[2], pa.string()),
+            pa.array(cols[3], pa.int32()), pa.array(cols[4], pa.int64()), pa.array(cols[5], pa.timestamp("us", tz="UTC")),
+            pa.array(cols[6], pa.int32()),
+        ]
+        names = [f.name for f in TOPIC_SCHEMA.fields]
+        pq.write_table(pa.Table.from_arrays(arrays, names=names), os.path.join(land, f"trade_messages-{step:04d}.parquet"))
+
+    def run():
+        bars = agg.watermarked_bars(spark.readStream.schema(TOPIC_SCHEMA).parquet(land), "1 minute")
+        tables.create_table(spark, table, bars.schema)
+        q = agg.start_append_table(bars, table, ckpt)
+        q.awaitTermination()
+        return sorted(tuple(r)[1:] for r in tables.scan_table(spark, table).collect())
+
+    land_step(1, [(60000, 10, 1), (60000, 12, 2), (119999, 9, 1), (120000, 11, 4)])
+    assert run() == []
+    land_step(2, [(300000, 13, 1)])
+    assert run() == [(60000, 10.0, 12.0, 9.0, 9.0, 4.0, 3), (120000, 11.0, 11.0, 11.0, 11.0, 4.0, 1)]
+    land_step(3, [(61000, 99, 1), (600000, 14, 1)])
+    assert run() == [
+        (60000, 10.0, 12.0, 9.0, 9.0, 4.0, 3), (120000, 11.0, 11.0, 11.0, 11.0, 4.0, 1), (300000, 13.0, 13.0, 13.0, 13.0, 1.0, 1)
+    ]
