@@ -236,10 +236,7 @@ def feed_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_landed_stream(spark, data_dir, "feed_frames", FRAME_SCHEMA)
     messages = frames_to_messages(frames, read_landed(spark, data_dir, "symbol_subscriptions"))
     table = ws.table("market_trades")
-    tables.create_table(
-        spark, table,
-        publish.topic_records(spark.createDataFrame([], "message STRING, frame_id BIGINT, pos INT"), TRADE_TOPIC).schema,
-    )
+    tables.create_table(spark, table, publish.LANDED_TOPIC_SCHEMA)
     await_completion(publish.start_publish_to_table(messages, TRADE_TOPIC, table, ws.checkpoint("publish")))
     return tables.scan_table(spark, table).select("frame_id", "pos", F.col("value").cast("string").alias("message"))
 

@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import tables
 from tickflow.streaming.runner import start_foreach_batch, writer_generation
 
 
+# A landed-topic table: unkeyed records plus the frame position each message came from.
+LANDED_TOPIC_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("frame_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+    ]
+)
+
+
 def topic_records(messages: DataFrame, topic: str) -> DataFrame:
     """Unkeyed UTF-8 records of `message` text, with the frame position carried alongside."""
     return messages.select(
@@ -44,3 +57,12 @@ def start_publish_to_table(
         tables.write_batch(topic_records(batch, topic), table, gen, batch_id)
 
     return start_foreach_batch(messages, write, checkpoint)
+
+
+def publish_batch(messages: DataFrame, topic: str, table: str, batch_id: int, generation: str = "g0") -> None:
+    """Publish a bounded set of messages to a landed-topic table as one batch partition.
+
+    Re-publishing the same `batch_id` replaces that partition, so a rerun
+    after a failure does not duplicate messages.
+    """
+    tables.write_batch(topic_records(messages, topic), table, f"{generation}-batch", batch_id)
