@@ -2,9 +2,9 @@
 
 A plain `Window.partitionBy(symbol).orderBy(time)` sends every trade of a
 symbol to one task; with a symbol carrying a third of all trades that task
-holds a third of the data. Here each key's time range is cut into buckets
-of about `rows_per_bucket` rows (a quiet key keeps a single bucket, a busy
-key gets many), and rows are windowed per (key, bucket). Each bucket also
+holds a third of the data. Here each key's trades are cut, along time, into
+buckets of about `rows_per_bucket` rows (a quiet key keeps a single bucket,
+a busy key gets many), and rows are windowed per (key, bucket). Each bucket also
 receives copies of the `lookback` rows of its key that precede it ("carry"
 rows), so a window frame reaching `lookback` rows back sees exactly what a
 per-key window would. A running count over the small per-bucket count table
@@ -18,29 +18,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.common import MINUTE_MS, floor_ms
+
 BUCKET = "_bucket"
 ROWS_PER_BUCKET = 2_000_000
 
 
-def with_time_buckets(df: DataFrame, keys: Sequence[str], time_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """`df` plus `_bucket`: equal-width slices of each key's time range, about `rows_per_bucket` rows each.
+def with_time_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    slice_ms: int = MINUTE_MS,
+) -> DataFrame:
+    """`df` plus `_bucket`: runs of consecutive time slices of a key holding about `rows_per_bucket` rows.
 
-    The bucket never decreases as `time_col` grows within a key. Per-key
-    statistics are one small aggregate (one row per key); adaptive execution
-    measures it before the join and broadcasts it when it is small.
+    Rows are counted per (key, slice); a running count per key over that
+    small table starts a new bucket every `rows_per_bucket` rows, so buckets
+    hold equal numbers of rows however bursty the key's trading is (only a
+    single slice busier than the target exceeds it). The bucket never
+    decreases as `time_col` grows within a key.
     """
     keys = list(keys)
-    stats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"))
-        .select(
-            *keys,
-            "_lo",
-            (F.floor((F.col("_hi") - F.col("_lo")) / F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_bucket))) + 1).alias("_width"),
-        )
+    sliced = df.withColumn("_slice", floor_ms(time_col, slice_ms))
+    counts = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = counts.select(
+        *keys, "_slice", F.floor(F.coalesce(F.sum("_c").over(before), F.lit(0)) / F.lit(rows_per_bucket)).alias(BUCKET)
     )
-    joined = df.join(stats, keys)
-    return joined.withColumn(BUCKET, F.floor((F.col(time_col) - F.col("_lo")) / F.col("_width"))).drop("_lo", "_width")
+    return sliced.join(buckets, [*keys, "_slice"]).drop("_slice")
 
 
 def with_preceding(
