@@ -327,3 +327,25 @@ def test_watermarked_bars_close_in_order_and_drop_late_trades(spark):
     assert run() == [
         (60000, 10.0, 12.0, 9.0, 9.0, 4.0, 3), (120000, 11.0, 11.0, 11.0, 11.0, 4.0, 1), (300000, 13.0, 13.0, 13.0, 13.0, 1.0, 1)
     ]
+
+
+def test_cross_batch_dedup_drops_copies_landed_later(spark, sf0001):
+    """With a dedup horizon, a position landed again in a later file is stored once."""
+    arrow = pq.read_table(os.path.join(sf0001, "trade_messages.parquet"))
+    land, work = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="dedup-")
+    pq.write_table(arrow, os.path.join(land, "trade_messages.parquet"))
+    pq.write_table(arrow.slice(0, 50), os.path.join(land, "trade_messages-0002.parquet"))
+    ns = "cross_batch_dedup_test"
+    tables.create_namespace(spark, ns, os.path.join(work, "tables"))
+    from tickflow.schemas import TOPIC_SCHEMA
+
+    def load(horizon, name):
+        t = f"{ns}.{name}"
+        ingest.create_trade_table(spark, t)
+        records = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", "1").parquet(land)
+        ingest.start_trade_ingest(records, t, os.path.join(work, name), dedup_horizon=horizon).awaitTermination()
+        return tables.scan_table(spark, t).count()
+
+    distinct = len(m.distinct_records(sf0001, "trade_messages"))
+    assert load("1 hour", "deduped") == distinct
+    assert load(None, "per_batch") > distinct

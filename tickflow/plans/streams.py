@@ -71,6 +71,7 @@ def run_trade_ingest(
     generation: str = "g0",
     commit_log: str | None = None,
     after_commits: DataFrame | None = None,
+    dedup_horizon: str | None = None,
 ) -> None:
     """Load a trade topic into the keyed trade table, from the earliest offset, until caught up.
 
@@ -83,7 +84,8 @@ def run_trade_ingest(
     if commit_log:
         ingest.create_commit_log(spark, commit_log)
     q = ingest.start_trade_ingest(
-        records, table, checkpoint, ids=ids, generation=generation, commit_log=commit_log, after_commits=after_commits
+        records, table, checkpoint, ids=ids, generation=generation, commit_log=commit_log, after_commits=after_commits,
+        dedup_horizon=dedup_horizon,
     )
     await_completion(q)
 
