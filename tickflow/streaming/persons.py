@@ -87,8 +87,12 @@ def generated_key(partition: F.Column, offset: F.Column) -> F.Column:
     """A BIGINT key unique per source position: partition in the high bits, offset in the low 40.
 
     Replays produce the same key, so a rewritten batch cannot duplicate ids.
+    A position outside the layout fails the batch rather than reusing a key.
     """
-    return F.shiftleft(partition.cast("long"), 40) + offset
+    fits = (offset >= 0) & (offset < F.lit(1 << 40)) & (partition >= 0) & (partition < F.lit(1 << 23))
+    return F.when(fits, F.shiftleft(partition.cast("long"), 40) + offset).otherwise(
+        F.raise_error(F.lit("source position outside the generated key layout")).cast("long")
+    )
 
 
 def start_relational_append(records: DataFrame, table: str, quarantine: str, checkpoint: str, generation: str = "g0") -> StreamingQuery:
@@ -97,9 +101,6 @@ def start_relational_append(records: DataFrame, table: str, quarantine: str, che
     def write(batch: DataFrame, batch_id: int) -> None:
         dec = decoded_persons(batch).persist()
         try:
-            too_big = F.col("offset") >= F.lit(1 << 40)
-            if dec.where(too_big).limit(1).count():
-                raise ValueError("offsets beyond 2^40 do not fit the generated key layout")
             good, bad = relational_rows(dec)
             rows = good.select(generated_key(F.col("partition"), F.col("offset")).alias("id"), *PERSON_FIELDS)
             tables.write_batch(rows, table, gen, batch_id)
