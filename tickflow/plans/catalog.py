@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import tables
+from tickflow.session import new_run_dir
 from tickflow.sources.files import landed_path
 
 NAMESPACE = "market"
 
 
 def register_market_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> None:
-    """Register the landed trade and person tables as external tables of `namespace`."""
-    tables.create_namespace(spark, namespace)
+    """Register the landed trade and person tables as external tables of `namespace`.
+
+    A new namespace gets its folder under the shared checkpoint root rather
+    than the session's default warehouse.
+    """
+    if not spark.catalog.databaseExists(namespace):
+        tables.create_namespace(spark, namespace, f"{new_run_dir(spark, namespace)}/{namespace}.db")
     for name in ("trade_store", "person_store"):
         tables.register_external(spark, f"`{namespace}`.`{name}`", landed_path(data_dir, name))
 
