@@ -133,3 +133,35 @@ def test_person_relational_append(spark, request, which):
     got = spark_rows(streams.person_relational_append(spark, d))
     assert len({r[0] for r in got}) == len(got)
     assert_same_rows([r[1:] for r in got], expected)
+
+
+def test_person_upsert_replay_gives_same_table(spark, sf0001):
+    """A batch run again after a crash (written, not committed) leaves the merged table unchanged."""
+    import glob
+    import os
+
+    from tickflow import tables
+    from tickflow.sources.files import read_landed
+    from tickflow.sources.topic import read_topic
+    from tickflow.streaming import persons as upsert
+    from tickflow.streaming.runner import await_completion
+
+    ws = streams.Workspace.new(spark, "person-replay-test")
+    log, quarantine = ws.table("updates"), ws.table("quarantine")
+    upsert.create_person_tables(spark, log, quarantine)
+    ckpt = ws.checkpoint("upsert")
+
+    def run():
+        records = read_topic(spark, "person_profiles", landed_dir=sf0001, landed_name="person_messages")
+        await_completion(upsert.start_person_upsert(records, log, quarantine, ckpt))
+        merged = upsert.merged_person_table(read_landed(spark, sf0001, "person_store"), tables.scan_table(spark, log))
+        return sorted(spark_rows(merged), key=repr)
+
+    first = run()
+    commits = os.path.join(ckpt.replace("file:", ""), "commits")
+    removed = glob.glob(os.path.join(commits, "0")) + glob.glob(os.path.join(commits, ".0.crc"))
+    assert removed, "batch 0 was committed"
+    for f in removed:
+        os.remove(f)
+    assert run() == first
+    assert_same_rows(first, merged(sf0001))
