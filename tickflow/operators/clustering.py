@@ -45,7 +45,9 @@ def _nearest(centroids: list[tuple[float, float]]) -> Column:
 
 
 def kmeans_symbols(store: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
-    feats = symbol_features(store).cache()
+    # One row per symbol: a few partitions keep each Lloyd round to a few tasks.
+    parts = max(1, store.sparkSession.sparkContext.defaultParallelism)
+    feats = symbol_features(store).coalesce(parts).cache()
     n = feats.count()
     if n == 0:
         return feats.select("symbol", F.lit(0).alias("cluster"), "a", "b")
