@@ -17,7 +17,7 @@ import numpy as np
 # A space belongs to the piece after it unless another white space follows.
 PIECE_START = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r" (?!\S)")
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 1_500_000
 REMEMBERED_LENGTH = 48
 
 
