@@ -117,7 +117,7 @@ def train_quality_classifier(docs: DataFrame, labels: DataFrame, options: CoTrai
     def text_view(texts: pd.Series) -> pd.Series:
         return pd.Series([row.tobytes() for row in text_features(texts)])
 
-    sample = docs.join(F.broadcast(chosen), "doc_id").select(
+    sample = docs.select("doc_id", "text", *PAGE_COLUMNS).join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", *PAGE_COLUMNS, text_view("text").alias("features")
     ).toPandas().sort_values("doc_id", ignore_index=True)
     if not sample["quality"].notna().any():
