@@ -65,7 +65,7 @@ def test_person_country_counts(spark, request, which):
     assert_same_rows(spark_rows(persons.person_country_counts(spark, d)), [(k, *v) for k, v in acc.items()])
 
 
-EMAIL = re.compile(r"^[^@\s]+@[^@\s]*\.[^@\s]*$")
+EMAIL = re.compile(r"^[^@\s]+@[^@\s]*\.[^@\s]*\Z")
 
 
 def problems(is_obj, f):

@@ -14,6 +14,16 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_json_value(text: str | Column) -> Column:
+    """Text as a VARIANT; null unless it is exactly one JSON value.
+
+    The parser itself accepts any text after a complete value, so the value is
+    parsed as the only element of a list.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), col_(text), F.lit("]")))
+    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
+
+
 def is_finite(c: str | Column) -> Column:
     """True for a non-null value that is neither NaN nor infinite."""
     c = col_(c)

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickflow.functions.common import col_
+from tickflow.functions.common import parse_json_value
 from tickflow.functions.messages import INTEGER_KINDS, NUMBER_KINDS
 from tickflow.schemas import FEED_KEY_TO_FIELD, FEED_KEYS
 
 
 def parse_frame(value: str | Column) -> Column:
     """The frame as a VARIANT; null when it is empty or not valid JSON."""
-    return F.try_parse_json(col_(value))
+    return parse_json_value(value)
 
 
 def is_object(v: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickflow.functions.common import col_
+from tickflow.functions.common import col_, parse_json_value
 from tickflow.schemas import TRADE_FIELDS, TRADE_SCHEMA, ddl
 
 TRADE_DDL = ddl(TRADE_SCHEMA)
@@ -21,14 +21,18 @@ def payload_text(value: str | Column) -> Column:
 
 
 def decode_trade(value: str | Column, schema_ddl: str = TRADE_DDL) -> Column:
-    """Parse a payload against the trade schema (`from_json`, permissive).
+    """Parse a payload against the trade schema; only one complete JSON object decodes.
 
     Key names are case-sensitive and other keys are ignored; a value of the
     wrong kind nulls only its own field; numbers narrow to 32-bit floats; a
     list in a string field becomes its compact JSON text; null, empty,
     non-JSON or non-object payloads give all-null fields.
     """
-    return F.from_json(payload_text(value), schema_ddl)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.concat(F.lit("["), payload_text(value), F.lit("]"))
+    # As the only element of a list, a value with text after it is malformed.
+    found = F.from_json(listed, f"array<struct<{schema_ddl}>>", strict)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def with_decoded_trade(df, value: str = "value"):
@@ -68,7 +72,7 @@ def malformed_reason(value: str | Column) -> Column:
     """
     value = col_(value)
     text = payload_text(value)
-    v = F.try_parse_json(text)
+    v = parse_json_value(text)
 
     def wrong(path: str, kinds: str) -> Column:
         field = F.variant_get(v, path, "variant")

@@ -9,11 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.functions.common import col_
+from tickflow.functions.common import col_, parse_json_value
 from tickflow.schemas import PERSON_TEXT_FIELDS
 
 MAX_TEXT = 255
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]*\.[^@\s]*\z"  # white space as Unicode defines it
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def decode_person(value: str | Column) -> Column:
@@ -24,7 +25,7 @@ def decode_person(value: str | Column) -> Column:
     longitude take JSON numbers or strings holding a number, narrowed to
     32-bit floats. Absent keys give null.
     """
-    v = F.try_parse_json(col_(value).cast("string"))
+    v = parse_json_value(col_(value).cast("string"))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     def text(name: str) -> Column:
@@ -40,7 +41,7 @@ def decode_person(value: str | Column) -> Column:
         as_text = F.when(kind == "STRING", F.variant_get(field, "$", "string")).when(
             kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"), F.to_json(field)
         )
-        return as_text.try_cast("float")
+        return F.when(as_text.rlike(DECIMAL_PATTERN), as_text.try_cast("float"))
 
     fields = [F.when(is_obj, text(n)).alias(n) for n in ("full_name", "gender", "location", "city", "country", "postcode")]
     fields += [F.when(is_obj, coord("latitude")).alias("latitude"), F.when(is_obj, coord("longitude")).alias("longitude")]

@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task; beyond it the join shuffles
-# (and adaptive execution splits skewed keys).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking that it holds at most `max_rows` rows.
-
-    The count runs on the dimension table alone, which is cheap; a table
-    over the bound is returned unmarked and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def active_symbols(subscriptions: DataFrame) -> DataFrame:
     """Distinct symbols with an active subscription (exact text)."""
     return subscriptions.where(F.col("active")).select("symbol").distinct()

@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import frames as fx
 from tickflow.functions.common import MINUTE_MS, epoch_ms, ts_floor
-from tickflow.operators.dimensions import active_symbols, bounded_broadcast
+from tickflow.operators.dimensions import active_symbols
 
 
-def distinct_frames(frames: DataFrame, horizon: str = "1 hour") -> DataFrame:
+def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per frame id; a frame landed twice is the same frame.
 
-    On a stream, deduplication state is kept for `horizon` of arrival time;
-    copies of a frame share their arrival time.
+    A stream remembers every frame id it has seen, so no frame is late and a
+    copy is recognised in whichever micro-batch it lands.
     """
-    if frames.isStreaming:
-        return frames.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["frame_id"])
     return frames.dropDuplicates(["frame_id"])
 
 
@@ -73,7 +71,7 @@ def frames_to_messages(frames: DataFrame, subscriptions: DataFrame | None) -> Da
     """
     kept = kept_trades(frames, "stop").withColumn("symbol", fx.symbol_text(F.col("_x")))
     if subscriptions is not None:
-        kept = kept.join(bounded_broadcast(active_symbols(subscriptions)), "symbol", "left_semi")
+        kept = kept.join(active_symbols(subscriptions), "symbol", "left_semi")
     return kept.select("frame_id", "pos", fx.element_message(F.col("_x")).alias("message"))
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.common import HOUR_MS, MINUTE_MS, floor_ms, is_finite, utc_day
+from tickflow.functions.common import HOUR_MS, MINUTE_MS, floor_ms, is_finite, parse_json_value, utc_day
 from tickflow.operators.bars import ohlcv_bars
-from tickflow.operators.dimensions import active_symbols, bounded_broadcast
+from tickflow.operators.dimensions import active_symbols
 from tickflow.operators.ordered import previous_values, rolling_frame
 from tickflow.operators.ranks import nearest_rank
 from tickflow.session import materialize
@@ -210,7 +210,7 @@ def subscribed_symbol_activity(subscriptions: DataFrame, store: DataFrame) -> Da
 
 
 def filter_subscribed_symbols(store: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    return store.join(bounded_broadcast(active_symbols(subscriptions)), "symbol", "left_semi").select(store.columns)
+    return store.join(active_symbols(subscriptions), "symbol", "left_semi").select(store.columns)
 
 
 def unsubscribed_symbol_trades(store: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -232,8 +232,9 @@ def unsubscribed_symbol_trades(store: DataFrame, subscriptions: DataFrame) -> Da
 
 def conditions_code_frequency(store: DataFrame) -> DataFrame:
     """Code counts over condition lists; text that is not a JSON list of strings is ignored."""
-    parsed = F.try_parse_json("conditions")
+    parsed = parse_json_value("conditions")
     codes = F.when(F.schema_of_variant(parsed) == "ARRAY<STRING>", F.variant_get(parsed, "$", "array<string>"))
+    codes = F.when(~F.exists(codes, lambda c: c.isNull()), codes)
     return (
         store.select(codes.alias("_codes"))
         .select("_codes", F.posexplode("_codes").alias("_pos", "code"))

@@ -9,6 +9,7 @@ from tickflow.session import new_run_dir
 from tickflow.sources.files import landed_path
 
 NAMESPACE = "market"
+MARKET_TABLES = ("trade_store", "person_store")
 
 
 def register_market_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> None:
@@ -19,7 +20,7 @@ def register_market_tables(spark: SparkSession, data_dir: str, namespace: str =
     """
     if not spark.catalog.databaseExists(namespace):
         tables.create_namespace(spark, namespace, f"{new_run_dir(spark, namespace)}/{namespace}.db")
-    for name in ("trade_store", "person_store"):
+    for name in MARKET_TABLES:
         tables.register_external(spark, f"`{namespace}`.`{name}`", landed_path(data_dir, name))
 
 
@@ -36,7 +37,14 @@ def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def namespace_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the trade namespace with its tables, reporting what was removed."""
+    """Drop the trade namespace with its tables, reporting what was removed.
+
+    Refuses when the namespace holds a table that this package does not register.
+    """
+    if spark.catalog.databaseExists(NAMESPACE):
+        others = {t.name for t in spark.catalog.listTables(NAMESPACE) if not t.isTemporary} - set(MARKET_TABLES)
+        if others:
+            raise ValueError(f"namespace {NAMESPACE} also holds {', '.join(sorted(others))}; not dropped")
     register_market_tables(spark, data_dir)
     return tables.drop_namespace(spark, NAMESPACE)
 

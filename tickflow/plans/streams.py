@@ -18,7 +18,7 @@ from tickflow.functions.ids import stable_id
 from tickflow.functions.messages import decode_trade
 from tickflow.operators.frames import frames_to_messages
 from tickflow.plans import PERSON_TOPIC, TRADE_TOPIC
-from tickflow.schemas import FRAME_SCHEMA, PERSON_FIELDS, TOPIC_SCHEMA, TRADE_FIELDS
+from tickflow.schemas import POSITION, FRAME_SCHEMA, PERSON_FIELDS, TOPIC_SCHEMA, TRADE_FIELDS
 from tickflow.session import new_namespace, new_run_dir
 from tickflow.sources.files import read_landed, read_landed_stream
 from tickflow.sources.topic import read_topic
@@ -150,7 +150,7 @@ def micro_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest as a stream, printing each micro-batch instead of writing the table."""
     ws = Workspace.new(spark, "trade-preview")
     seen: list[tuple[int, int]] = []
-    records = agg.dedup_positions_stream(_trade_stream(spark, data_dir))
+    records = _trade_stream(spark, data_dir).dropDuplicates(list(POSITION))
     await_completion(ingest.start_preview(records, ws.checkpoint("preview"), seen, rows=20))
     return spark.createDataFrame(seen, "batch_id BIGINT, rows BIGINT")
 

@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor reaches")
     local = tempfile.mkdtemp(prefix="tickflow-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -46,5 +48,9 @@ def materialize(df, name: str):
     by several passes; the written table also cuts the lineage.
     """
     path = f"{new_run_dir(df.sparkSession, name)}/data"
+    jvm = df.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
+    # The copy serves this session only; the file system removes it when the session's JVM ends.
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.parquet(path)

@@ -32,10 +32,13 @@ def dedup_positions_stream(records: DataFrame, horizon: str = "1 hour", event_ti
     return records.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(POSITION))
 
 
-def decoded_stream(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Distinct records with position, broker time and the five decoded trade fields."""
+def decoded_stream(records: DataFrame) -> DataFrame:
+    """Distinct records with position, broker time and the five decoded trade fields.
+
+    Every position seen is remembered, so no record is dropped as late.
+    """
     return (
-        dedup_positions_stream(records, horizon)
+        records.dropDuplicates(list(POSITION))
         .select(*POSITION, "timestamp", decode_trade("value").alias("_t"))
         .select(*POSITION, "timestamp", *[F.col(f"_t.{f}").alias(f) for f in TRADE_FIELDS])
     )

@@ -19,18 +19,6 @@ def writer_generation(source_generation: str, checkpoint: str) -> str:
     return f"{source_generation}-{digest}"
 
 
-def state_partitions(spark) -> int:
-    """Shuffle partitions for a new stateful stream: the session's setting, capped at twice the task slots.
-
-    Streams are not re-planned adaptively, and every stateful operator runs
-    one state-store task per shuffle partition in every micro-batch, so a
-    setting sized for large batch shuffles makes small streams slow. The
-    number is fixed in the checkpoint when a query first starts.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
 def start_foreach_batch(
     stream: DataFrame,
     fn,
@@ -53,15 +41,7 @@ def start_foreach_batch(
         w = w.trigger(availableNow=True)
     elif processing_time:
         w = w.trigger(processingTime=processing_time)
-    spark = stream.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    # The query clones the session when it starts; the setting is restored right after.
-    spark.conf.set(key, str(state_partitions(spark)))
-    try:
-        return w.start()
-    finally:
-        spark.conf.set(key, before)
+    return w.start()
 
 
 def await_completion(query: StreamingQuery) -> None:
