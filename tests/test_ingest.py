@@ -330,7 +330,7 @@ def test_watermarked_bars_close_in_order_and_drop_late_trades(spark):
 
 
 def test_cross_batch_dedup_drops_copies_landed_later(spark, sf0001):
-    """With a dedup horizon, a position landed again in a later file is stored once."""
+    """A position landed again in a later file is stored once, with or without a dedup horizon."""
     arrow = pq.read_table(os.path.join(sf0001, "trade_messages.parquet"))
     land, work = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="dedup-")
     pq.write_table(arrow, os.path.join(land, "trade_messages.parquet"))
@@ -348,4 +348,4 @@ def test_cross_batch_dedup_drops_copies_landed_later(spark, sf0001):
 
     distinct = len(m.distinct_records(sf0001, "trade_messages"))
     assert load("1 hour", "deduped") == distinct
-    assert load(None, "per_batch") > distinct
+    assert load(None, "remembered") == distinct
