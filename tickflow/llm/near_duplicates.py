@@ -19,6 +19,7 @@ BAND_ROWS = 7
 BANDS = 48
 SLOTS = 337  # a prime of at least BAND_ROWS * BANDS
 PAIRS_PER_MEMBER = 4
+RARE = 8
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -107,6 +108,42 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
+def sift_crowd(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Bucket `members` that may still link with many others, and pairs (a, b) for the rest.
+
+    A pair of different groups either shares a rare shingle, one that at most
+    RARE of these documents have, or has none of its rare shingles in common.
+    Pairs of the first kind are found through those shingles. In the second kind,
+    a document's rare shingles add to the union only. With the least set size of
+    the bucket this bounds the similarity it can reach there, so leaving out
+    members whose bound is too low loses no link. Column `rare` counts the rare
+    shingles of a member: the fewer, the more typical it is.
+    """
+    held = sets.join(members.select("doc_id", "group_id").distinct(), "doc_id")
+    shingle = held.select("doc_id", F.explode("set").alias("shingle"))
+    holders = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    rare = materialize(shingle.join(holders, "shingle"), "rare-shingles")
+    facts = materialize(
+        held.select("doc_id", "group_id", F.size("set").alias("size"))
+        .join(rare.groupBy("doc_id").agg(F.count("*").alias("rare")), "doc_id", "left").fillna(0, ["rare"]),
+        "set-sizes",
+    )
+
+    sized = members.join(facts.drop("group_id"), "doc_id")
+    least = sized.groupBy("bucket").agg(F.min("size").alias("least"))
+    union = F.greatest("size", F.col("rare") + F.col("least"))
+    able = sized.join(least, "bucket").where(100 * (F.col("size") - F.col("rare")) >= percent * union)
+
+    common = rare.where("n > 1").select("shingle", "doc_id")
+    shared = common.alias("one").join(common.alias("other"), "shingle").where("one.doc_id > other.doc_id")
+    shared = shared.groupBy(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).count()
+    one, other = (facts.select(F.col("doc_id").alias(x), F.struct("group_id", "size", "rare").alias(f"of_{x}")) for x in "ab")
+    most = F.least(*[F.col(f"of_{x}.size") - F.col(f"of_{x}.rare") for x in "ab"]) + F.col("count")
+    close = shared.join(one, "a").join(other, "b").where("of_a.group_id != of_b.group_id")
+    close = close.where(100 * most >= percent * (F.col("of_a.size") + F.col("of_b.size") - most))
+    return able.select("doc_id", "bucket", "group_id", "rare"), close.select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text).
 
@@ -116,11 +153,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     words link to nothing. Rows that share a doc_id count as one document; rows
     without one are not linked, and kept. Other columns are ignored.
 
-    Equal sets are united first and only one document of each goes on. Within a
-    bucket, members are compared with one of them, the groups so found are
-    merged, and only members of different groups are compared further. So a large
-    group of copies costs a few comparisons per member, and every pair that
-    shares a bucket is either compared or already connected.
+    Equal sets are united first and only one document of each goes on. In a
+    crowded bucket, members that could only reach `percent` with a few others are
+    compared with those, all others with the most typical member, and the groups
+    so found are merged.
+    At the end, members of different groups are compared. So a large group of
+    copies costs a few comparisons per member, and every pair that shares a
+    bucket is compared, already connected, or too unlike to be linked.
     """
     signed = materialize(signed_documents(docs, words), "signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -143,38 +182,41 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
     links = copied.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).limit(0)
-    grouped = members.withColumn("group_id", F.col("doc_id"))
-    left, n_members, turn = None, members.count(), 0
-    while n_members:
+    grouped, left, turn = members.withColumn("group_id", F.col("doc_id")), None, 0
+    while True:
         # Pairs still to compare: of one bucket, but not yet of one group.
         sizes = grouped.groupBy("bucket", "group_id").agg(F.count("*").alias("n"))
         open_pairs = sizes.groupBy("bucket").agg(
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
-        )
-        now = open_pairs.agg(F.sum("pairs")).first()[0] or 0
-        last = now <= PAIRS_PER_MEMBER * n_members or (left is not None and now > left / 2)
-        one, other = grouped.alias("one"), grouped.alias("other")
-        if last:
-            pairs = one.join(other, "bucket").where("one.group_id != other.group_id AND one.doc_id > other.doc_id")
-            pairs = pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
-        else:
-            order = F.xxhash64("doc_id", F.lit(turn))
-            hubs = grouped.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "group_id"), order).alias("hub"))
-            pairs = grouped.join(hubs, "bucket").where("group_id != hub.group_id")
-            pairs = pairs.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-        links = materialize(
-            links.unionByName(confirmed_links(pairs.distinct(), sets, percent)), "confirmed-links"
+            F.sum("n").alias("n"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
         )
-        if last:
+        crowded = materialize(open_pairs.where(F.col("pairs") > PAIRS_PER_MEMBER * F.col("n")), "crowded-buckets")
+        now = crowded.agg(F.sum("pairs")).first()[0] or 0
+        if not now or (left is not None and now > left / 2):
             break
+        able, close = sift_crowd(grouped.join(crowded, "bucket", "left_semi"), sets, percent)
+        able = materialize(able, "crowd")
+        order = F.struct("rare", F.xxhash64("doc_id", F.lit(turn)))
+        hubs = able.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "group_id"), order).alias("hub"))
+        pairs = able.join(hubs, "bucket").where("group_id != hub.group_id")
+        pairs = pairs.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
+        pairs = pairs.unionByName(close).distinct()
+        links = materialize(links.unionByName(confirmed_links(pairs, sets, percent)), "confirmed-links")
         groups = connected_groups(links).withColumnRenamed("member", "doc_id")
+        remaining = able.select("doc_id", "bucket").unionByName(
+            grouped.join(crowded, "bucket", "left_anti").select("doc_id", "bucket")
+        )
         grouped = materialize(
-            members.join(groups, "doc_id", "left")
+            remaining.join(groups, "doc_id", "left")
             .select("doc_id", "bucket", F.coalesce("group_id", "doc_id").alias("group_id")),
             "grouped-members",
         )
         left, turn = now, turn + 1
 
+    one, other = grouped.alias("one"), grouped.alias("other")
+    pairs = one.join(other, "bucket").where("one.group_id != other.group_id AND one.doc_id > other.doc_id")
+    pairs = pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
+    links = materialize(links.unionByName(confirmed_links(pairs.distinct(), sets, percent)), "confirmed-links")
+
     groups = connected_groups(links)
     united = signed.select("doc_id", "n_shingles").join(copied, "doc_id", "left")
     united = united.withColumn("member", F.coalesce("first_id", "doc_id")).join(groups, "member", "left")
