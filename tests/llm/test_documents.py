@@ -72,6 +72,28 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, copies):
     assert {r.doc_id for r in left.collect()} == set(want.values())
 
 
+def test_crowd_with_members_too_far_to_link(spark):
+    """Made-up variants of one text with up to 14 edits, some of them shared by a few variants."""
+    base, rows = prose(5, 150).split(), []
+    for i in range(120):
+        pick, words = random.Random(i), base.copy()
+        for _ in range(i % 15):
+            at = pick.randrange(150)
+            words[at] = f"edit{at}-{pick.randrange(3)}"
+        rows.append((i, " ".join(words)))
+    far = random.Random(99).sample(range(150), 12)
+    for i in range(6):  # close to each other, far from the rest
+        words = base.copy()
+        for at in far:
+            words[at] = "other"
+        words[i] = f"own{i}"
+        rows.append((200 + i, " ".join(words)))
+    want = slow_groups(shingle_sets(rows, 4), 80)
+    assert len(set(want.values())) > 10
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_rows_without_id_and_empty_tables(spark):
     rows = [(None, "a b c d e"), (None, "a b c d e"), (1, "a b c d e"), (1, "a b c d e")]
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
