@@ -47,9 +47,14 @@ class PieceTransducer:
             raise ValueError("pieces that span words are not supported")
         self.ids = {self.pieces[i]: i for i in ordinary}
         self.scores = {self.pieces[i]: model.get_score(i) for i in ordinary}
-        self.longest = max(map(len, self.ids), default=1)
+        self.longest: dict[str, int] = {}  # piece length by the first three characters
+        for piece in self.ids:
+            self.longest[piece[:3]] = max(len(piece), self.longest.get(piece[:3], 0))
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_values = {i: b for b, i in enumerate(self.bytes) if model.is_byte(i)}
+        self.written = [
+            bytes([self.byte_values[i]]) if i in self.byte_values else piece.encode() for i, piece in enumerate(self.pieces)
+        ]
         self.unknown = model.unk_id()
         self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
@@ -74,21 +79,26 @@ class PieceTransducer:
         return found
 
     def shortest_path(self, unit: str) -> list[str]:
-        """The pieces on the path that costs nothing; a character without a piece is one of its own."""
-        last: list[str] = [""]
-        for end in range(1, len(unit) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = unit[start:end]
-                if (piece in self.ids or start == end - 1) and self.is_open(last[start], piece):
-                    last.append(piece)
+        """The pieces on the path that costs nothing; a character without a piece is one of its own.
+
+        Only one open path leads to a position, so one that leads no further is
+        closed for good. Long pieces are tried first, as they are seldom wrong.
+        """
+        path, at, closed = [""], 0, set()
+        while at < len(unit):
+            longest = self.longest.get(unit[at : at + 3], 2)
+            for end in range(min(len(unit), at + longest), at, -1):
+                piece = unit[at:end]
+                if (piece in self.ids or end == at + 1) and end not in closed and self.is_open(path[-1], piece):
+                    path.append(piece)
+                    at = end
                     break
             else:
-                raise ValueError(f"no path through {unit[:end]!r}")
-        path, end = [], len(unit)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+                if not at:
+                    raise ValueError(f"no path through {unit!r}")
+                closed.add(at)
+                at -= len(path.pop())
+        return path[1:]
 
     def unit_ids(self, unit: str) -> bytes:
         found: list[int] = []
@@ -114,10 +124,7 @@ class PieceTransducer:
 
     def decode(self, ids: bytes) -> str:
         """The text of some ids; the space that normalising puts in front is removed."""
-        parts = [
-            bytes([self.byte_values[i]]) if i in self.byte_values else self.pieces[i].encode()
-            for i in np.frombuffer(ids, "<u4").tolist()
-        ]
+        parts = map(self.written.__getitem__, np.frombuffer(ids, "<u4").tolist())
         return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
