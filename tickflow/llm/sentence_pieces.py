@@ -62,12 +62,14 @@ class PieceTransducer:
     def merged(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, the leftmost of equals, until none are left."""
         parts = list(text)
-        while True:
-            joined = [(self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            best, at = max(joined, default=(-np.inf, 0))
-            if best == -np.inf:
-                return parts
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -np.inf:
+            i = scores.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            for left in range(max(i - 1, 0), min(i + 1, len(scores))):
+                scores[left] = self.scores.get(parts[left] + parts[left + 1], -np.inf)
+        return parts
 
     def is_open(self, one: str, other: str) -> bool:
         """Whether the arc for `other` is open after the piece `one`, which is empty at the start."""
