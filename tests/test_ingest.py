@@ -13,6 +13,8 @@ from tests import models as m
 from tests.compare import assert_same_rows, spark_rows
 from tickflow import tables
 from tickflow.plans import streams
+from tickflow.schemas import FRAME_SCHEMA, TRADE_FIELDS
+from tickflow.sources.files import read_landed_stream
 from tickflow.streaming import ingest
 
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -349,3 +351,27 @@ def test_cross_batch_dedup_drops_copies_landed_later(spark, sf0001):
     distinct = len(m.distinct_records(sf0001, "trade_messages"))
     assert load("1 hour", "deduped") == distinct
     assert load(None, "remembered") == distinct
+
+
+def test_published_topic_reaches_the_trade_table(spark, sf0001):
+    """Frames landed newest first, one twice and some after a restart, give one trade row per message."""
+    arrow = pq.read_table(os.path.join(sf0001, "feed_frames.parquet"))
+    land, work = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="live-")
+    tables.create_namespace(spark, "live_feed_test", os.path.join(work, "tables"))
+    topic, table = "live_feed_test.topic", "live_feed_test.trades"
+    half = len(arrow) // 2
+
+    def run():
+        frames = read_landed_stream(spark, land, "feed_frames", FRAME_SCHEMA, max_files_per_trigger=1)
+        subscriptions = spark.read.parquet(os.path.join(sf0001, "symbol_subscriptions.parquet"))
+        streams.finish_live_feed(*streams.start_live_feed(frames, subscriptions, topic, table, work, max_files_per_trigger=1))
+
+    pq.write_table(arrow.slice(half), os.path.join(land, "feed_frames-1.parquet"))
+    run()
+    pq.write_table(arrow.slice(0, half), os.path.join(land, "feed_frames-2.parquet"))
+    pq.write_table(arrow.slice(half), os.path.join(land, "feed_frames-3.parquet"))
+    run()
+    stored = tables.scan_table(spark, table)
+    assert stored.select("id").distinct().count() == stored.count() == tables.scan_table(spark, topic).count()
+    direct = streams.feed_frames_to_trade_table(spark, sf0001).select(*TRADE_FIELDS)
+    assert_same_rows(spark_rows(stored.select(*TRADE_FIELDS)), spark_rows(direct))

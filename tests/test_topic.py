@@ -4,9 +4,11 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import models as m
 from tests.compare import assert_same_rows, spark_rows
+from tickflow.operators import commits
 from tickflow.plans import topic
 
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -181,3 +183,13 @@ def test_topic_replay_batches(spark, request, which):
     bad = {(b, p, o) for b, p, o, _, pl in expected if pl == "<open>"}
     got = [(b, p, o, t, "<open>" if (b, p, o) in bad else pl) for b, p, o, t, pl in got]
     assert_same_rows(got, expected)
+
+
+def test_replay_from_given_offsets(spark, sf001):
+    """Offsets found from times return the same rows when given directly; a start past the end returns none."""
+    records = spark.read.parquet(f"{sf001}/trade_messages.parquet")
+    last = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset"))
+    beyond = last.select("topic", "partition", "start_offset", (F.col("start_offset") + 999_999).alias("end_offset"))
+    assert commits.replay_offsets(records, beyond).count() == 0
+    latest = beyond.withColumn("start_offset", F.col("start_offset") - 1)
+    assert commits.replay_offsets(records, latest).count() == last.count()

@@ -65,14 +65,14 @@ def complete_trades(frames: DataFrame, on_incomplete: str = "stop") -> DataFrame
 
 
 def frames_to_messages(frames: DataFrame, subscriptions: DataFrame | None) -> DataFrame:
-    """Trade messages of the forwarded trades of subscribed symbols: frame_id, pos, message.
+    """Trade messages of the forwarded trades of subscribed symbols: frame_id, received_at, pos, message.
 
     `subscriptions=None` forwards every symbol.
     """
     kept = kept_trades(frames, "stop").withColumn("symbol", fx.symbol_text(F.col("_x")))
     if subscriptions is not None:
         kept = kept.join(active_symbols(subscriptions), "symbol", "left_semi")
-    return kept.select("frame_id", "pos", fx.element_message(F.col("_x")).alias("message"))
+    return kept.select("frame_id", "received_at", "pos", fx.element_message(F.col("_x")).alias("message"))
 
 
 def feed_rate_per_minute(frames: DataFrame) -> DataFrame:

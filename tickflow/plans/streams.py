@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import tables
 from tickflow.functions.ids import stable_id
@@ -64,22 +65,20 @@ def run_trade_ingest(
     table: str,
     checkpoint: str,
     *,
-    landed_dir: str | None = None,
-    landed_name: str | None = None,
-    servers: str | None = None,
     ids: str = "random",
     generation: str = "g0",
     commit_log: str | None = None,
     after_commits: DataFrame | None = None,
     dedup_horizon: str | None = None,
+    **source,
 ) -> None:
     """Load a trade topic into the keyed trade table, from the earliest offset, until caught up.
 
-    The topic comes from Kafka (`servers`) or a landed folder; `table` is
-    created if missing; progress is kept in `checkpoint`, so a rerun on the
+    `source` says where the topic is and how much of it one micro-batch takes, as
+    in `read_topic`; `table` is created if missing; progress is kept in `checkpoint`, so a rerun on the
     same checkpoint continues where the last one committed.
     """
-    records = read_topic(spark, topic, landed_dir=landed_dir, landed_name=landed_name, servers=servers)
+    records = read_topic(spark, topic, **source)
     ingest.create_trade_table(spark, table)
     if commit_log:
         ingest.create_commit_log(spark, commit_log)
@@ -243,6 +242,53 @@ def feed_frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.scan_table(spark, table).select("frame_id", "pos", F.col("value").cast("string").alias("message"))
 
 
+def start_live_feed(
+    frames: DataFrame,
+    subscriptions: DataFrame,
+    topic_table: str,
+    table: str,
+    checkpoints: str,
+    *,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Publish the trades of streamed `frames` to a topic table while the ingest loads that topic into `table`.
+
+    Returns both queries, publisher first. They run until stopped and go on from
+    `checkpoints` when started again; missing tables are created. The ingest
+    starts a micro-batch every `processing_time` (at once by default), of at most
+    `max_files_per_trigger` files of the topic.
+    """
+    spark = frames.sparkSession
+    tables.create_table(spark, topic_table, publish.LANDED_TOPIC_SCHEMA)
+    ingest.create_trade_table(spark, table)
+    trigger = {"available_now": False, "processing_time": processing_time}
+    publisher = publish.start_publish_to_table(
+        frames_to_messages(frames, subscriptions), TRADE_TOPIC, topic_table, f"{checkpoints}/publish", **trigger
+    )
+    records = read_topic(spark, TRADE_TOPIC, table=topic_table, max_files_per_trigger=max_files_per_trigger)
+    return publisher, ingest.start_trade_ingest(records, table, f"{checkpoints}/ingest", **trigger)
+
+
+def finish_live_feed(publisher: StreamingQuery, loader: StreamingQuery) -> None:
+    """Stop both queries once every frame landed so far has reached the trade table."""
+    for query in (publisher, loader):
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def live_feed_to_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole path live: frames to the trade topic, and the topic to the trade table, side by side."""
+    ws = Workspace.new(spark, "live-feed")
+    frames = read_landed_stream(spark, data_dir, "feed_frames", FRAME_SCHEMA)
+    subscriptions = read_landed(spark, data_dir, "symbol_subscriptions")
+    table = ws.table("trades")
+    finish_live_feed(*start_live_feed(frames, subscriptions, ws.table("market_trades"), table, ws.checkpoint("live")))
+    return tables.scan_table(spark, table).select(*TRADE_COLUMNS)
+
+
 def feed_frames_to_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed frames straight into typed trade rows, without the topic hop."""
     ws = Workspace.new(spark, "frames-ingest")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import commits, topic
@@ -180,3 +182,27 @@ WITH p AS (SELECT DISTINCT topic, partition, "offset" FROM trade_messages),
 h AS (SELECT partition, "offset", md5('g0/' || topic || '/' || partition || '/' || "offset") AS x FROM p)
 SELECT partition, "offset", x[1:8] || '-' || x[9:12] || '-' || x[13:16] || '-' || x[17:20] || '-' || x[21:32] AS id FROM h
 """
+
+
+def topic_replay_by_time(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 5, 13, tzinfo=timezone.utc),
+    end: datetime = datetime(2024, 5, 14, tzinfo=timezone.utc),
+) -> DataFrame:
+    """One day of the trade topic, unchanged, between offsets found from broker time."""
+    records = _trades(spark, data_dir)
+    return commits.replay_offsets(records, commits.offsets_between(records, start, end))
+
+
+TOPIC_REPLAY_BY_TIME_SQL = """
+WITH bounds AS (
+    SELECT topic, "partition",
+           min("offset") FILTER (epoch_ms("timestamp") >= 1715558400000) AS first,
+           coalesce(min("offset") FILTER (epoch_ms("timestamp") >= 1715644800000), max("offset") + 1) AS past
+    FROM trade_messages GROUP BY ALL
+)
+SELECT DISTINCT topic, "partition", "offset", "timestamp", value
+FROM trade_messages JOIN bounds USING (topic, "partition")
+WHERE "offset" >= first AND "offset" < past
+"""

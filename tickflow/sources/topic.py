@@ -8,6 +8,7 @@ were lost before they were read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.schemas import TOPIC_SCHEMA
 from tickflow.sources.files import read_landed, read_landed_stream
@@ -46,23 +47,35 @@ def read_topic(
     starting: str = "earliest",
     ending: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Records of `topic`, as a stream or a bounded batch.
 
     With `servers`, the Kafka source is used (its connector must be on the
-    classpath). Otherwise records are read from `landed_dir`, where the topic
+    classpath). With `table`, records are those published to that landed-topic
+    table. Otherwise records are read from `landed_dir`, where the topic
     is landed as Parquet files named `landed_name` (default: the topic) with the
-    topic record columns.
+    topic record columns. A stream takes at most `max_files_per_trigger` files, or
+    `max_offsets_per_trigger` Kafka records, into one micro-batch.
     """
     if servers:
         from tickflow.streaming.connectors import KAFKA_FORMAT, require_connector
 
         require_connector(spark, KAFKA_FORMAT)
-        opts = kafka_options(servers, topic, starting=starting, ending=None if streaming else ending)
+        opts = kafka_options(
+            servers, topic, starting=starting, ending=None if streaming else ending,
+            max_offsets_per_trigger=max_offsets_per_trigger if streaming else None,
+        )
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**opts).load()
+    if table:
+        reader = spark.readStream if streaming else spark.read
+        if streaming and max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.table(table).where(F.col("topic") == topic).select(*TOPIC_SCHEMA.names)
     if landed_dir is None:
-        raise ValueError("read_topic needs either Kafka servers or a landed folder")
+        raise ValueError("read_topic needs Kafka servers, a table or a landed folder")
     name = landed_name or topic
     if streaming:
         return read_landed_stream(spark, landed_dir, name, TOPIC_SCHEMA, max_files_per_trigger)

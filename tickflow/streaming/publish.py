@@ -8,27 +8,33 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import tables
+from tickflow.schemas import TOPIC_SCHEMA
 from tickflow.streaming.runner import start_foreach_batch, writer_generation
 
-
-# A landed-topic table: unkeyed records plus the frame position each message came from.
+# A landed-topic table: topic records plus the frame position each message came from.
 LANDED_TOPIC_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.BinaryType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("frame_id", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-    ]
+    TOPIC_SCHEMA.fields + [T.StructField("frame_id", T.LongType()), T.StructField("pos", T.IntegerType())]
 )
+OFFSETS_PER_FRAME = 1 << 20
 
 
 def topic_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Unkeyed UTF-8 records of `message` text, with the frame position carried alongside."""
+    """Unkeyed topic records of `message` text, with the frame position carried alongside.
+
+    All go to partition 0. The offset follows from the frame id and the position
+    in the frame, so a message published again keeps it; offsets in between stay
+    unused. The record's time is that of the frame's arrival. A position beyond
+    the offsets of its frame fails the batch.
+    """
+    offset = F.when(F.col("pos") < OFFSETS_PER_FRAME, F.col("frame_id") * OFFSETS_PER_FRAME + F.col("pos"))
     return messages.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode("message", "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.coalesce(offset, F.raise_error(F.lit("frame with too many trades")).cast("long")).alias("offset"),
+        F.col("received_at").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
         "frame_id",
         "pos",
     )
@@ -48,15 +54,18 @@ def publish_kafka(messages: DataFrame, topic: str, servers: str, checkpoint: str
 
 
 def start_publish_to_table(
-    messages: DataFrame, topic: str, table: str, checkpoint: str, generation: str = "g0"
+    messages: DataFrame, topic: str, table: str, checkpoint: str, generation: str = "g0", **trigger
 ) -> StreamingQuery:
-    """Stream messages into a landed-topic table, one partition per micro-batch (replay-safe)."""
+    """Stream messages into a landed-topic table, one partition per micro-batch (replay-safe).
+
+    `trigger` takes `available_now` and `processing_time`, as in `start_foreach_batch`.
+    """
     gen = writer_generation(generation, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.write_batch(topic_records(batch, topic), table, gen, batch_id)
 
-    return start_foreach_batch(messages, write, checkpoint)
+    return start_foreach_batch(messages, write, checkpoint, **trigger)
 
 
 def publish_batch(messages: DataFrame, topic: str, table: str, batch_id: int, generation: str = "g0") -> None:
