@@ -172,6 +172,31 @@ def test_license_statements_are_found_wherever_they_stand(spark):
     assert {d: sorted(found.get(d, [])) for d, _, _ in rows} == {d: want for d, _, want in rows}
 
 
+def test_short_statements_file_notices_and_full_license_texts_are_found(spark):
+    full = {name: text for name, text in licenses.license_templates() if len(text) > 600}
+    apache = """# Licensed to the Example Foundation under the Apache License, Version 2.0 (the "License");
+        # you may not use this file except in compliance with the License. You may obtain a copy of
+        # the License at
+        #     http://www.apache.org/licenses/LICENSE-2.0"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+        * it under the terms of the GNU General Public License as published by
+        * the Free Software Foundation, either version {} of the License, or
+        * (at your option) any later version."""
+    rows = [  # made-up documents around real license wordings
+        ("Copyright 2020 Example. All Rights Reserved", ["All-Rights-Reserved"]), ("All rights reserved.", ["All-Rights-Reserved"]),
+        ("all rights are reserved", []), (apache, ["Apache-2.0"]),
+        ('Licensed under the Apache License, Version 2.0 (the "License")', ["Apache-2.0"]),
+        (gpl.format(2), ["GPL-2.0"]), (gpl.format(3), ["GPL-3.0"]), ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        *((full[name], [name]) for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-3.0", "LGPL-2.1")),
+    ]
+    docs = [(i, f"{prose(i, 30 * i)}\n{text}\n{prose(i + 50, 40)}") for i, (text, _) in enumerate(rows)]
+    templates = spark.createDataFrame(licenses.license_templates(), "license string, text string")
+    found = {i: [] for i, _ in docs}
+    for r in licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), templates).collect():
+        found[r.doc_id].append(r.license)
+    assert {i: sorted(names) for i, names in found.items()} == {i: want for i, (_, want) in enumerate(rows)}
+
+
 def slow_counts(text):
     words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]

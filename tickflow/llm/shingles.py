@@ -20,21 +20,26 @@ def bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def word_hashes(text: str | Column) -> Column:
+    return F.transform(words(text), lambda w: F.xxhash64(w))
+
+
+def runs(hashes: str | Column, size: int) -> Column:
+    """Hashes of all runs of `size` words in order, from the hashes of the words."""
+    run = lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)])
+    return (
+        F.when(F.size(hashes) >= size, F.transform(F.sequence(F.lit(0), F.size(hashes) - size), run))
+        .when(F.size(hashes) > 0, F.array(F.xxhash64(hashes)))
+        .otherwise(F.array().cast("array<bigint>"))
+    )
+
+
 def shingles(text: str | Column, size: int) -> Column:
     """Hashes of all runs of `size` words in order, repeated ones included.
 
     A text with fewer words is one shingle; a text without words has none.
     """
-
-    def runs(hashes: Column) -> Column:
-        run = lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)])
-        return (
-            F.when(F.size(hashes) >= size, F.transform(F.sequence(F.lit(0), F.size(hashes) - size), run))
-            .when(F.size(hashes) > 0, F.array(F.xxhash64(hashes)))
-            .otherwise(F.array().cast("array<bigint>"))
-        )
-
-    return bound(F.transform(words(text), lambda w: F.xxhash64(w)), runs)
+    return bound(word_hashes(text), lambda hashes: runs(hashes, size))
 
 
 def shingle_set(text: str | Column, size: int) -> Column:
