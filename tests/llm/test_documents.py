@@ -101,6 +101,14 @@ def test_rows_without_id_and_empty_tables(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_a_document_that_landed_twice_is_kept_once(spark):
+    one, other, third = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(7, one), (7, one), (3, other), (None, other), (None, third), (None, third), (9, one), (5, None), (8, third[:200])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(7, one), (3, other), (None, third), (5, None), (8, third[:200])], key=str)
+
+
 def test_equal_slots_estimate_similarity():
     import numpy as np
 

@@ -227,9 +227,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` without those that have a near duplicate with a smaller doc_id."""
-    dropped = near_duplicate_groups(docs, words, percent).where("NOT kept").select("doc_id")
-    return docs.join(materialize(dropped, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of `docs` (doc_id, text, ...) per group of near duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by a stored number, not by doc_id, so a document that
+    landed twice is kept once, and rows without a doc_id are compared like others.
+    Rows without words are all kept.
+    """
+    numbered = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(numbered.select(F.col("row_number").alias("doc_id"), "text"), words, percent)
+    ids = numbered.select("row_number", "doc_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "row_number")
+    kept = (
+        groups.select(F.col("doc_id").alias("row_number"), "component_id").join(ids, "row_number")
+        .groupBy("component_id").agg(F.min_by("row_number", order).alias("row_number")).select("row_number")
+    )
+    return numbered.join(materialize(kept, "kept-rows"), "row_number", "left_semi").select(*docs.columns)
 
 
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
