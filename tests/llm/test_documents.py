@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickflow.llm import fingerprints, licenses
 from tickflow.llm.grouping import connected_groups
 from tickflow.llm.near_duplicates import SLOTS, drop_near_duplicates, near_duplicate_groups, super_minhash
-from tickflow.llm.quality_classifier import score_documents
+from tickflow.llm.quality_classifier import corpus_quality_scores, score_documents
 from tickflow.llm.quality_rules import RuleLimits, count_text, judge_documents, keep_good_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -243,3 +243,18 @@ def test_classifier_tells_held_out_documents_apart(spark):
     right = sum((found[i] > 0.5) == (i % 3 > 0) for i in range(300, 600))
     assert len(found) == 601 and right >= 295 and 0 <= found[600] <= 1
     assert {r.quality_score for r in score_documents(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_documents_of_probably_low_quality_are_dropped(spark, tmp_path):
+    """Made-up texts: clean ones, junk, and a doubtful kind of which three in ten are labelled good."""
+    marks = ["", "###", "@@"]
+    rows = [(i, " ".join(w + marks[i % 3] for w in prose(i, 60).split()), "en", f"host{i % 3}", 300) for i in range(900)]
+    labels = [(i, int(i % 3 == 0 or (i % 3 == 2 and i // 3 * 7 % 10 < 3))) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.doc_id: r for r in corpus_quality_scores(spark, str(tmp_path)).collect()}
+    doubtful = [found[i].quality_score for i in range(602, 900, 3)]
+    assert 0.25 < sum(doubtful) / len(doubtful) < 0.5
+    assert [sum(found[i].kept for i in range(600 + kind, 900, 3)) for kind in range(3)] == [100, 0, 0]

@@ -33,7 +33,7 @@ class CoTraining:
     rounds: int = 3
     sure: float = 0.98
     exchanged_per_round: int = 500
-    min_score: float = 0.25  # good documents are common, so a doubtful one is kept
+    min_score: float = 0.8  # of the tenths, the one with the fewest wrong decisions on held-out labels
 
 
 def text_features(texts) -> np.ndarray:
