@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import fingerprints, licenses
 from tickflow.llm.grouping import connected_groups
-from tickflow.llm.near_duplicates import SLOTS, drop_near_duplicates, near_duplicate_groups, super_minhash
+from tickflow.llm.near_duplicates import SLOTS, band_shape, drop_near_duplicates, near_duplicate_groups, super_minhash
 from tickflow.llm.quality_classifier import corpus_quality_scores, score_documents
 from tickflow.llm.quality_rules import RuleLimits, count_text, judge_documents, keep_good_documents
 
@@ -109,6 +109,18 @@ def test_a_document_that_landed_twice_is_kept_once(spark):
     assert sorted(map(tuple, left), key=str) == sorted([(7, one), (3, other), (None, third), (5, None), (8, third[:200])], key=str)
 
 
+def test_pairs_are_found_at_any_wanted_similarity(spark):
+    rows = []
+    for i in range(60):  # made-up pairs with 68 of 128 shingles in common, 53 %
+        shared = prose(i, 72)
+        rows += [(2 * i, f"{shared} {prose(1000 + i, 30)}"), (2 * i + 1, f"{shared} {prose(2000 + i, 30)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs, percent=50).collect()} == {i: i // 2 * 2 for i in range(120)}
+    assert band_shape(80) == (48, 7)
+    with pytest.raises(ValueError):
+        band_shape(1)
+
+
 def test_equal_slots_estimate_similarity():
     import numpy as np
 

@@ -14,10 +14,8 @@ from tickflow.llm.shingles import shingle_set
 from tickflow.session import materialize
 from tickflow.sources.files import read_landed
 
-# A pair at similarity 0.8 shares no band with a probability of (1 - 0.8^7)^48, about 1 in 80,000.
-BAND_ROWS = 7
-BANDS = 48
-SLOTS = 337  # a prime of at least BAND_ROWS * BANDS
+SLOTS = 337  # a prime
+MISSED = 1 / 79_000  # the largest chance that a pair just similar enough shares no band
 PAIRS_PER_MEMBER = 4
 RARE = 8
 EMPTY = np.uint64(2**64 - 1)
@@ -60,17 +58,30 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray
     return signature.reshape(n, SLOTS)
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and slots per band that find pairs of `percent` % similarity: the longest bands that do.
+
+    At 80 %, 48 bands of 7 slots miss a pair with a chance of (1 - 0.8^7)^48.
+    """
+    for rows in range(SLOTS, 0, -1):
+        bands = SLOTS // rows
+        if (1 - (percent / 100) ** rows) ** bands <= MISSED:
+            return bands, rows
+    raise ValueError(f"pairs of {percent} % similarity cannot be found reliably")
+
+
+def band_keys(signature: np.ndarray, bands: int, band_rows: int) -> np.ndarray:
     """One hash per set and band, over the band's number and its slots."""
-    rows = signature[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-    for i in range(BAND_ROWS):
+    rows = signature[:, : bands * band_rows].reshape(-1, bands, band_rows)
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
+    for i in range(band_rows):
         keys = mix(keys * np.uint64(31) + rows[:, :, i])
     return keys.view(np.int64)
 
 
-def signed_documents(docs: DataFrame, words: int) -> DataFrame:
+def signed_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, same, bands): `same` is equal for equal sets; `bands` are bucket keys."""
+    n_bands, band_rows = band_shape(percent)
     sets = docs.select(F.col("doc_id").cast("long"), F.array_sort(shingle_set("text", words)).alias("set"))
     prepared = sets.select(
         "doc_id", F.size("set").cast("long").alias("n_shingles"),
@@ -84,8 +95,8 @@ def signed_documents(docs: DataFrame, words: int) -> DataFrame:
                 counts = batch.column(1).to_numpy()
                 elements = batch.column(4).flatten().to_numpy().view(np.uint64)
                 signature = super_minhash(elements, np.repeat(np.arange(len(counts)), counts), len(counts))
-                keys = band_keys(signature)
-                offsets = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
+                keys = band_keys(signature, n_bands, band_rows)
+                offsets = pa.array(np.arange(0, keys.size + 1, n_bands, dtype=np.int32))
                 bands = pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:4], bands], ["doc_id", "n_shingles", "same_a", "same_b", "bands"]
@@ -161,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     copies costs a few comparisons per member, and every pair that shares a
     bucket is compared, already connected, or too unlike to be linked.
     """
-    signed = materialize(signed_documents(docs, words), "signatures")
+    signed = materialize(signed_documents(docs, words, percent), "signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = ["same_a", "same_b", "n_shingles"]
     first = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
