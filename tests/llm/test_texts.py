@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 import corpus_pipeline
 from tickflow.llm import language_model as lm
@@ -25,6 +25,22 @@ def test_shortest_paths_are_the_library_ids():
         assert np.frombuffer(pieces.encode(text), "<u4").tolist() == library.encode(text)
 
 
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_best_scored_paths_are_the_library_ids(tmp_path, byte_fallback):
+    pick = random.Random(4)
+    parts = ["an", "to", "ri", "e", "mel", "so", "aa", "th", "ing", "b"]
+    lines = [" ".join("".join(pick.choices(parts, k=pick.randint(1, 5))) for _ in range(12)) for _ in range(800)]
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_prefix=f"{tmp_path}/unigram", model_type="unigram", vocab_size=400,
+        byte_fallback=byte_fallback, hard_vocab_limit=False, minloglevel=2,
+    )
+    library = SentencePieceProcessor(model_file=f"{tmp_path}/unigram.model")
+    pieces = transducer(f"{tmp_path}/unigram.model")
+    odd = ["".join(pick.choices("  aaaentorimlsthgb梦é?", k=pick.randrange(40))) for _ in range(800)]
+    for text in [*lines, *odd, "", "a" * 2000, " ".join(lines[:100])]:
+        assert np.frombuffer(pieces.encode(text), "<u4").tolist() == library.encode(text)
+
+
 def test_texts_survive_encoding(spark, sf0001):
     rows = [(1, None, 0), (2, "", 0), (None, "no id", 0), (4, "a  b \n é梦 ", 0), (4, "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")

@@ -1,12 +1,14 @@
 """SentencePiece encoding and decoding as a shortest path through a weighted transducer.
 
 The transducer reads normalised text and writes pieces. Its arcs are the
-pieces of the vocabulary, and byte pieces for characters that have none. Its
-states remember the last piece. An arc costs nothing if merging would leave the
-last piece and the new one apart as they are, and is closed otherwise. Of all
-segmentations only the one that the byte-pair merges make costs nothing, so the
-shortest path gives the ids of the reference library without running merges
-over the text.
+pieces of the vocabulary, and byte pieces for characters that have none.
+
+In a unigram model the piece scores are the arc weights, and the best-scored path
+gives the ids. In a byte-pair model scores only order the merges. There the
+states remember the last piece, and an arc is open if merging would leave the
+last piece and the new one apart as they are, and closed otherwise. Only the
+segmentation that the merges make has all its arcs open; it is found by trying
+long pieces first, without running merges over the text.
 """
 
 from __future__ import annotations
@@ -31,22 +33,31 @@ REMEMBERED_PAIRS = 2_000_000
 
 
 class PieceTransducer:
-    """Normaliser, pieces and byte fallback of a byte-pair SentencePiece model."""
+    """Normaliser, pieces and byte fallback of a byte-pair or unigram SentencePiece model."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         model = SentencePieceProcessor(model_file=path)
+        stored = ModelProto.FromString(model.serialized_model_proto())
+        if stored.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+            raise ValueError("only byte-pair and unigram models are supported")
+        self.weighted = stored.trainer_spec.model_type == TrainerSpec.UNIGRAM
         self.normalise = model.normalize
         self.pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
         ordinary = [
             i for i in range(len(self.pieces))
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
         ]
-        if any(SPACE in self.pieces[i].lstrip(SPACE) for i in ordinary):
+        if self.weighted and any(p.type == ModelProto.SentencePiece.USER_DEFINED for p in stored.pieces):
+            raise ValueError("unigram models with user-defined pieces are not supported")
+        if not self.weighted and any(SPACE in self.pieces[i].lstrip(SPACE) for i in ordinary):
             raise ValueError("pieces that span words are not supported")
         self.ids = {self.pieces[i]: i for i in ordinary}
         self.scores = {self.pieces[i]: model.get_score(i) for i in ordinary}
+        self.weights = {piece: np.float32(score) for piece, score in self.scores.items()}
+        self.unknown_weight = np.float32(min(self.scores.values(), default=0)) - np.float32(10)
         self.longest: dict[str, int] = {}  # piece length by the first three characters
         for piece in self.ids:
             self.longest[piece[:3]] = max(len(piece), self.longest.get(piece[:3], 0))
@@ -102,23 +113,45 @@ class PieceTransducer:
                 at -= len(path.pop())
         return path[1:]
 
-    def unit_ids(self, unit: str) -> bytes:
+    def best_scored_path(self, text: str) -> list[str]:
+        """The pieces with the greatest sum of scores; of equals, those with the longest last piece.
+
+        Sums are rounded to single precision from the start of the text on, as in
+        the reference library, since that can decide between equals.
+        """
+        best, came_from = [np.float32(0)] + [np.float32(-np.inf)] * len(text), [0] * (len(text) + 1)
+        for at in range(len(text)):
+            longest = self.longest.get(text[at : at + 3], 2)
+            for end in range(at + 1, min(len(text), at + longest) + 1):
+                weight = self.weights.get(text[at:end], self.unknown_weight if end == at + 1 else None)
+                if weight is not None and best[at] + weight > best[end]:
+                    best[end], came_from[end] = best[at] + weight, at
+        path, end = [], len(text)
+        while end:
+            path.append(text[came_from[end] : end])
+            end = came_from[end]
+        return path[::-1]
+
+    def path_ids(self, path: list[str]) -> bytes:
+        """The ids of some pieces; a run of unknown characters is one id if there are no byte pieces."""
         found: list[int] = []
-        for piece in self.shortest_path(unit):
+        for piece in path:
             if piece in self.ids:
                 found.append(self.ids[piece])
             elif self.byte_values:
                 found += [self.bytes[b] for b in piece.encode()]
-            else:
+            elif found[-1:] != [self.unknown]:
                 found.append(self.unknown)
         return np.array(found, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers; none for a null or empty text."""
+        if self.weighted:
+            return self.path_ids(self.best_scored_path(self.normalise(text) if text else ""))
         ids = []
         for unit in UNIT.findall(self.normalise(text) if text else ""):
             if (found := self.known.get(unit)) is None:
-                found = self.unit_ids(unit)
+                found = self.path_ids(self.shortest_path(unit))
                 if len(unit) <= REMEMBERED_LENGTH and len(self.known) < REMEMBERED_UNITS:
                     self.known[unit] = found
             ids.append(found)
