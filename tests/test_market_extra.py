@@ -9,6 +9,7 @@ import pytest
 
 from tests import models as m
 from tests.compare import assert_same_rows, spark_rows
+from tickflow.operators.clustering import features_at_ranks
 from tickflow.plans import catalog, market
 
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -106,6 +107,14 @@ def kmeans_model(d):
     return [(sym[i], relabel[int(assign[i])], pts[i, 0], pts[i, 1]) for i in range(n)]
 
 
+def test_features_at_ranks_follow_the_whole_order(spark):
+    rows = [(f"S{i:03}", float(i * 37 % 20), float(i)) for i in range(200)]
+    feats = spark.createDataFrame(rows, "symbol string, a double, b double")
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    wanted = [1, 2, 51, 101, 151, 200]
+    assert features_at_ranks(feats, wanted, 7) == {k: ordered[k - 1][1:] for k in wanted}
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_symbol_kmeans_clusters(spark, request, which):
     d = request.getfixturevalue(which)

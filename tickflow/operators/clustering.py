@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.market import notional, usable_trades
+from tickflow.session import materialize
 
 
 def symbol_features(store: DataFrame) -> DataFrame:
@@ -44,6 +45,27 @@ def _nearest(centroids: list[tuple[float, float]]) -> Column:
     return best_i
 
 
+def features_at_ranks(feats: DataFrame, wanted: list[int], parts: int) -> dict[int, tuple[float, float]]:
+    """(a, b) of the symbols at the `wanted` ranks, from 1 on, by descending a, ties by symbol.
+
+    Symbols are dealt into `parts` ranges in that order. The row counts of the
+    ranges tell where a rank lies, so no task sorts more than one range.
+    """
+    order = [F.col("a").desc(), F.col("symbol").asc()]
+    ranges = materialize(
+        feats.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()), "symbol-ranges"
+    )
+    before, places = 0, {}
+    for r in ranges.groupBy("_range").agg(F.count("*").alias("n")).orderBy("_range").collect():
+        places |= {(r["_range"], rank - before): rank for rank in wanted if before < rank <= before + r["n"]}
+        before += r["n"]
+    ranked = ranges.where(F.col("_range").isin([part for part, _ in places])).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    )
+    found = ranked.where(F.col("_rank").isin([rank for _, rank in places])).collect()
+    return {places[at]: (r["a"], r["b"]) for r in found if (at := (r["_range"], r["_rank"])) in places}
+
+
 def kmeans_symbols(store: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
     # One row per symbol: a few partitions keep each Lloyd round to a few tasks.
     parts = max(1, store.sparkSession.sparkContext.defaultParallelism)
@@ -53,8 +75,7 @@ def kmeans_symbols(store: DataFrame, k: int = 4, max_rounds: int = 100) -> DataF
         return feats.select("symbol", F.lit(0).alias("cluster"), "a", "b")
     # Initial centroids: the symbols ranked 1, 1 + floor(n/4), ... by a descending, ties by symbol.
     wanted = sorted({1 + (i * n) // k for i in range(k)})
-    ranked = feats.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("a").desc(), F.col("symbol").asc())))
-    seeds = {r["_rank"]: (r["a"], r["b"]) for r in ranked.where(F.col("_rank").isin(wanted)).collect()}
+    seeds = features_at_ranks(feats, wanted, parts)
     centroids = [seeds[1 + (i * n) // k] for i in range(k)]
 
     previous: list[tuple[float, float]] | None = None
