@@ -30,7 +30,7 @@ MIN_COUNT = 3
 # A word is a variant of a near word that is at least so many times as frequent.
 DOMINANCE = 2
 LONG_WORD = 50
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 HASHES_AT_ONCE = 4_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that products keep their lowest bits apart
 
@@ -49,13 +49,14 @@ def count_words(docs: DataFrame, min_chars: int = MIN_CHARS, min_count: int = MI
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                seen.update(WORD.findall(text.lower().decode(errors="replace")))  # lower() of bytes changes A-Z only
+                # lower() of bytes changes A-Z only.
+                seen.update(WORD.findall((text or b"").lower().decode(errors="replace")))
                 if len(seen) > REMEMBERED_WORDS:
                     yield frame()
                     seen.clear()
         yield frame()
 
-    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary"))
+    texts = docs.select(F.col("text").cast("binary"))
     counted = texts.mapInPandas(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
