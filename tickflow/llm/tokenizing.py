@@ -17,8 +17,9 @@ import numpy as np
 # A space belongs to the piece after it unless another white space follows.
 PIECE_START = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r" (?!\S)")
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 600_000  # about 150 MB
 REMEMBERED_LENGTH = 48
+ENCODED_AT_ONCE = 4096
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -41,8 +42,11 @@ class TextEncoder:
         return self.tokenizer.get_vocab_size(with_added_tokens=True)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        ids = []
+        for i in range(0, len(texts), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+            found = self.tokenizer.encode_batch_fast(texts[i : i + ENCODED_AT_ONCE], add_special_tokens=False)
+            ids += [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null or empty text has none."""
@@ -72,7 +76,7 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def batches_of_text(texts: list, max_chars: int = 2_000_000):
+def batches_of_text(texts: list, max_chars: int = 1_000_000):
     """Index ranges of `texts` holding about `max_chars` characters, at least one text each."""
     start, chars = 0, 0
     for i, t in enumerate(texts):
