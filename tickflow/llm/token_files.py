@@ -34,6 +34,7 @@ HEADER_BYTES = 20
 TRAILER_BYTES = 40
 BLOCK_IDS = 8192  # a multiple of 8, so that blocks end on byte boundaries at any width
 READ_IDS = 1 << 20
+WHOLE_BYTES = {8: "<u1", 16: "<u2", 32: "<u4"}
 SHARD_SCHEMA = "shard int, file string, n_documents long, n_tokens long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -43,12 +44,16 @@ def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     ids = ids.astype("<u4", copy=False)
     if len(ids) and int(ids.max()) >> bits:
         raise ValueError(f"an id does not fit in {bits} bits")
+    if bits in WHOLE_BYTES:
+        return ids.astype(WHOLE_BYTES[bits]).tobytes()
     lanes = np.unpackbits(ids.view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
     return np.packbits(lanes, bitorder="little").tobytes()
 
 
 def unpack_ids(data: bytes, bits: int, count: int) -> np.ndarray:
     """The first `count` ids of a bit string written by `pack_ids`."""
+    if bits in WHOLE_BYTES:
+        return np.frombuffer(data, WHOLE_BYTES[bits], count).astype("<u4")
     lanes = np.zeros((count, 32), np.uint8)
     packed = np.frombuffer(data, np.uint8)
     lanes[:, :bits] = np.unpackbits(packed, count=count * bits, bitorder="little").reshape(count, bits)
