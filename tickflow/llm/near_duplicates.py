@@ -167,10 +167,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Equal sets are united first and only one document of each goes on. In a
     crowded bucket, members that could only reach `percent` with a few others are
     compared with those, all others with the most typical member, and the groups
-    so found are merged.
-    At the end, members of different groups are compared. So a large group of
-    copies costs a few comparisons per member, and every pair that shares a
-    bucket is compared, already connected, or too unlike to be linked.
+    so found are merged. Each further turn compares those still apart with twice as
+    many members. So a large group of copies costs a few comparisons per member, and
+    every pair that shares a bucket is compared, already connected, or too unlike to
+    be linked. An empty table gives an empty result.
     """
     signed = materialize(signed_documents(docs, words, percent), "signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -192,43 +192,47 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         "shingle-sets",
     )
 
-    links = copied.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).limit(0)
-    grouped, left, turn = members.withColumn("group_id", F.col("doc_id")), None, 0
+    links = groups = None
+    grouped, turn = members.withColumn("group_id", F.col("doc_id")), 0
     while True:
-        # Pairs still to compare: of one bucket, but not yet of one group.
+        # Pairs still to compare: of one bucket, but not yet of one group. Other buckets are done.
         sizes = grouped.groupBy("bucket", "group_id").agg(F.count("*").alias("n"))
         open_pairs = sizes.groupBy("bucket").agg(
             F.sum("n").alias("n"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
-        )
-        crowded = materialize(open_pairs.where(F.col("pairs") > PAIRS_PER_MEMBER * F.col("n")), "crowded-buckets")
-        now = crowded.agg(F.sum("pairs")).first()[0] or 0
-        if not now or (left is not None and now > left / 2):
+        ).where("pairs > 0")
+        is_crowded = (F.col("pairs") > PAIRS_PER_MEMBER * F.col("n")).alias("crowded")
+        open_buckets = materialize(open_pairs.select("bucket", is_crowded), "open-buckets")
+        if open_buckets.isEmpty():
+            break
+        left = materialize(grouped.join(open_buckets, "bucket"), "open-members")
+        one, other = (left.where("NOT crowded").alias(side) for side in ("one", "other"))
+        pairs = one.join(other, "bucket").where("one.group_id != other.group_id AND one.doc_id > other.doc_id")
+        pairs = pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
+        crowd = None
+        if not open_buckets.where("crowded").isEmpty():
+            able, close = sift_crowd(left.where("crowded").drop("crowded"), sets, percent)
+            able = materialize(able.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(2**turn))), "crowd")
+            hubs = able.groupBy("bucket", "lot").agg(
+                F.min_by(F.struct("doc_id", "group_id"), F.struct("rare", F.xxhash64("doc_id", F.lit(turn)))).alias("hub")
+            ).drop("lot")
+            met = able.join(hubs, "bucket").where("group_id != hub.group_id")
+            pairs = pairs.unionByName(met.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))).unionByName(close)
+            # A hub has met all others of its bucket.
+            crowd = able.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti").select("doc_id", "bucket")
+        found = confirmed_links(pairs.distinct(), sets, percent)
+        links = materialize(links.unionByName(found) if links else found, "confirmed-links")
+        groups = connected_groups(links).withColumnsRenamed({"member": "doc_id"})
+        if crowd is None:
             break
-        able, close = sift_crowd(grouped.join(crowded, "bucket", "left_semi"), sets, percent)
-        able = materialize(able, "crowd")
-        order = F.struct("rare", F.xxhash64("doc_id", F.lit(turn)))
-        hubs = able.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "group_id"), order).alias("hub"))
-        pairs = able.join(hubs, "bucket").where("group_id != hub.group_id")
-        pairs = pairs.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-        pairs = pairs.unionByName(close).distinct()
-        links = materialize(links.unionByName(confirmed_links(pairs, sets, percent)), "confirmed-links")
-        groups = connected_groups(links).withColumnRenamed("member", "doc_id")
-        remaining = able.select("doc_id", "bucket").unionByName(
-            grouped.join(crowded, "bucket", "left_anti").select("doc_id", "bucket")
-        )
         grouped = materialize(
-            remaining.join(groups, "doc_id", "left")
-            .select("doc_id", "bucket", F.coalesce("group_id", "doc_id").alias("group_id")),
+            crowd.join(groups, "doc_id", "left").select("doc_id", "bucket", F.coalesce("group_id", "doc_id").alias("group_id")),
             "grouped-members",
         )
-        left, turn = now, turn + 1
-
-    one, other = grouped.alias("one"), grouped.alias("other")
-    pairs = one.join(other, "bucket").where("one.group_id != other.group_id AND one.doc_id > other.doc_id")
-    pairs = pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
-    links = materialize(links.unionByName(confirmed_links(pairs.distinct(), sets, percent)), "confirmed-links")
+        turn += 1
 
-    groups = connected_groups(links)
+    if groups is None:
+        groups = copied.select("doc_id", F.col("first_id").alias("group_id")).limit(0)
+    groups = groups.withColumnRenamed("doc_id", "member")
     united = signed.select("doc_id", "n_shingles").join(copied, "doc_id", "left")
     united = united.withColumn("member", F.coalesce("first_id", "doc_id")).join(groups, "member", "left")
     component = F.coalesce("group_id", "member")
@@ -244,15 +248,16 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     landed twice is kept once, and rows without a doc_id are compared like others.
     Rows without words are all kept.
     """
-    numbered = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicate_groups(numbered.select(F.col("row_number").alias("doc_id"), "text"), words, percent)
-    ids = numbered.select("row_number", "doc_id")
-    order = F.struct(F.isnull("doc_id"), "doc_id", "row_number")
+    rows = docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row"))
+    rows = materialize(rows, "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"), words, percent)
+    ids = rows.select("number", "row.doc_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "number")
     kept = (
-        groups.select(F.col("doc_id").alias("row_number"), "component_id").join(ids, "row_number")
-        .groupBy("component_id").agg(F.min_by("row_number", order).alias("row_number")).select("row_number")
+        groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+        .groupBy("component_id").agg(F.min_by("number", order).alias("number")).select("number")
     )
-    return numbered.join(materialize(kept, "kept-rows"), "row_number", "left_semi").select(*docs.columns)
+    return rows.join(materialize(kept, "kept-rows"), "number", "left_semi").select("row.*")
 
 
 def corpus_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
