@@ -254,7 +254,7 @@ def test_classifier_tells_held_out_documents_apart(spark):
     found = {r.doc_id: r.quality_score for r in score_documents(docs, labels).collect()}
     right = sum((found[i] > 0.5) == (i % 3 > 0) for i in range(300, 600))
     assert len(found) == 601 and right >= 295 and 0 <= found[600] <= 1
-    assert {r.quality_score for r in score_documents(docs, labels.limit(0)).collect()} == {0.5}
+    assert {r.quality_score for r in score_documents(docs, labels.limit(0)).collect()} == {None}
 
 
 def test_documents_of_probably_low_quality_are_dropped(spark, tmp_path):

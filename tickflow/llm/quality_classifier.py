@@ -104,7 +104,7 @@ def train_quality_classifier(docs: DataFrame, labels: DataFrame, options: CoTrai
     """Fit on a bounded sample of `docs` and return a column expression factory for scores.
 
     `labels` has (doc_id, quality). The sample is chosen by a hash of doc_id, so
-    reruns agree. Without any labelled document every score is 0.5.
+    reruns agree. Without any labelled document every score is null.
     """
     labels = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     by_chance = F.xxhash64("doc_id")
@@ -121,7 +121,7 @@ def train_quality_classifier(docs: DataFrame, labels: DataFrame, options: CoTrai
         "doc_id", "quality", *PAGE_COLUMNS, text_view("text").alias("features")
     ).toPandas().sort_values("doc_id", ignore_index=True)
     if not sample["quality"].notna().any():
-        return lambda: F.lit(0.5)
+        return lambda: F.lit(None).cast("double")
     text = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, TEXT_FEATURES)
     (text_weights, page_weights), mix = co_train([text, page_features(sample)], sample["quality"].to_numpy(float), options)
 
@@ -144,13 +144,24 @@ def score_documents(docs: DataFrame, labels: DataFrame, options: CoTraining = Co
     """`docs` (doc_id, text, lang, source, n_chars, ...) with `quality_score`, the chance of good quality.
 
     Every row is scored from its whole text; null and empty texts are judged by
-    the page alone. Repeated rows score alike.
+    the page alone. Repeated rows score alike. Without labels to learn from, scores
+    are null. An empty table gives an empty result.
     """
     return docs.withColumn("quality_score", train_quality_classifier(docs, labels, options)())
 
 
+def is_good(score: Column, options: CoTraining = CoTraining()) -> Column:
+    """Whether to keep a document; one that could not be judged stays."""
+    return F.coalesce(score >= options.min_score, F.lit(True))
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, options: CoTraining = CoTraining()) -> DataFrame:
+    """The rows of `docs` that the classifier learned from `labels` takes for good, with their columns unchanged."""
+    return docs.where(is_good(train_quality_classifier(docs, labels, options)(), options))
+
+
 def corpus_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every one of `documents`, learned from `labels`."""
     docs, labels = (read_landed(spark, data_dir, name) for name in ("documents", "labels"))
     scored = score_documents(docs, labels).select("doc_id", "quality_score")
-    return scored.withColumn("kept", F.col("quality_score") >= CoTraining.min_score)
+    return scored.withColumn("kept", is_good(F.col("quality_score")))

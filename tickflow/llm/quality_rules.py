@@ -142,8 +142,9 @@ def keep_good_documents(docs: DataFrame, limits: RuleLimits = RuleLimits()) -> D
     rejected = materialize(
         host_verdicts(judged, limits).where("host_rejected").select("host"), "rejected-hosts"
     )
-    good = docs.withColumn("rule_counts", text_counts("text")).where(~breaks_rule("rule_counts", limits))
-    return good.join(rejected, good.source == rejected.host, "left_anti").select(*docs.columns)
+    counted = docs.select(F.struct(*docs.columns).alias("row"), text_counts("text").alias("counts"))
+    good = counted.where(~breaks_rule("counts", limits))
+    return good.join(rejected, F.col("row.source") == rejected.host, "left_anti").select("row.*")
 
 
 def corpus_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
