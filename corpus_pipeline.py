@@ -8,7 +8,6 @@ result is written as Parquet and read again as the next stage's input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.llm import near_duplicates, packing, quality_classifier, quality_rules
 from tickflow.llm.tokenizing import default_tokenizer
@@ -22,10 +21,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the classifier, learned from `labels`, takes for low quality."""
-    scored = quality_classifier.score_documents(docs, read_landed(spark, data_dir, "labels"))
-    good = F.col("quality_score") >= quality_classifier.CoTraining.min_score
-    return scored.where(good).drop("quality_score")
+    """Drop documents that the classifier, learned from `labels`, takes for low quality; without labels, none."""
+    return quality_classifier.keep_good_documents(docs, read_landed(spark, data_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
