@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
+_stored: WeakKeyDictionary = WeakKeyDictionary()  # where `materialize` put the tables it returned
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, registering a local one if unset."""
@@ -52,5 +55,16 @@ def materialize(df, name: str):
     folder = jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
     # The copy serves this session only; the file system removes it when the session's JVM ends.
-    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return df.sparkSession.read.parquet(path)
+    store = folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    store.deleteOnExit(folder)
+    stored = df.sparkSession.read.parquet(path)
+    _stored[stored] = store, folder
+    return stored
+
+
+def release(*stored) -> None:
+    """Delete tables returned by `materialize` that nothing reads any more, to free their disk space early."""
+    for df in stored:
+        if found := _stored.pop(df, None):
+            store, folder = found
+            store.delete(folder, True)
