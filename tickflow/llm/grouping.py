@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.session import materialize
+from tickflow.session import materialize, release
 
 
 def union_find(links: pd.DataFrame) -> pd.DataFrame:
@@ -59,7 +59,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
         small = linked.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             linked.select("a", F.col("least").alias("b"))
         )
-        known = materialize(small.where("a != b").distinct(), "links")
+        before, known = known, materialize(small.where("a != b").distinct(), "links")
+        release(before)
         now = known.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
             break

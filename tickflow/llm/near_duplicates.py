@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.grouping import connected_groups
 from tickflow.llm.shingles import shingle_set
-from tickflow.session import materialize
+from tickflow.session import materialize, release
 from tickflow.sources.files import read_landed
 
 SLOTS = 337  # a prime
@@ -119,8 +119,8 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
-def sift_crowd(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Bucket `members` that may still link with many others, and pairs (a, b) for the rest.
+def sift_crowd(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, tuple]:
+    """Bucket `members` that may still link with many others, pairs (a, b) for the rest, and the stored tables behind them.
 
     A pair of different groups either shares a rare shingle, one that at most
     RARE of these documents have, or has none of its rare shingles in common.
@@ -152,7 +152,7 @@ def sift_crowd(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataF
     most = F.least(*[F.col(f"of_{x}.size") - F.col(f"of_{x}.rare") for x in "ab"]) + F.col("count")
     close = shared.join(one, "a").join(other, "b").where("of_a.group_id != of_b.group_id")
     close = close.where(100 * most >= percent * (F.col("of_a.size") + F.col("of_b.size") - most))
-    return able.select("doc_id", "bucket", "group_id", "rare"), close.select("a", "b")
+    return able.select("doc_id", "bucket", "group_id", "rare"), close.select("a", "b"), (rare, facts)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -208,10 +208,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         one, other = (left.where("NOT crowded").alias(side) for side in ("one", "other"))
         pairs = one.join(other, "bucket").where("one.group_id != other.group_id AND one.doc_id > other.doc_id")
         pairs = pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
-        crowd = None
+        crowd, used = None, [open_buckets, left]
         if not open_buckets.where("crowded").isEmpty():
-            able, close = sift_crowd(left.where("crowded").drop("crowded"), sets, percent)
+            able, close, behind = sift_crowd(left.where("crowded").drop("crowded"), sets, percent)
             able = materialize(able.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(2**turn))), "crowd")
+            used += [able, *behind]
             hubs = able.groupBy("bucket", "lot").agg(
                 F.min_by(F.struct("doc_id", "group_id"), F.struct("rare", F.xxhash64("doc_id", F.lit(turn)))).alias("hub")
             ).drop("lot")
@@ -220,14 +221,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             # A hub has met all others of its bucket.
             crowd = able.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti").select("doc_id", "bucket")
         found = confirmed_links(pairs.distinct(), sets, percent)
+        used.append(links)
         links = materialize(links.unionByName(found) if links else found, "confirmed-links")
         groups = connected_groups(links).withColumnsRenamed({"member": "doc_id"})
         if crowd is None:
+            release(*filter(None, used))
             break
+        used.append(grouped)
         grouped = materialize(
             crowd.join(groups, "doc_id", "left").select("doc_id", "bucket", F.coalesce("group_id", "doc_id").alias("group_id")),
             "grouped-members",
         )
+        release(*filter(None, used))
         turn += 1
 
     if groups is None:
