@@ -225,7 +225,7 @@ def test_micro_batch_preview(spark, sf0001, capsys):
 
 
 def test_stable_ids_rerun_replaces_rows(spark, sf0001):
-    """Running the stable-id ingest again on a new checkpoint leaves each record once in the keyed read."""
+    """Running the stable-id ingest again on a new checkpoint leaves each record once for every reader."""
     work = tempfile.mkdtemp(prefix="stable-")
     ns = "stable_rerun_test"
     tables.create_namespace(spark, ns, os.path.join(work, "tables"))
@@ -235,11 +235,8 @@ def test_stable_ids_rerun_replaces_rows(spark, sf0001):
             spark, "market_trades", table, os.path.join(work, run), landed_dir=sf0001, landed_name="trade_messages",
             ids="stable",
         )
-    stored = tables.scan_table(spark, table)
     distinct = len(m.distinct_records(sf0001, "trade_messages"))
-    assert stored.count() == 2 * distinct
-    keyed = tables.latest_per_key(stored.select("id", "symbol", "source_offset"), ["id"], ["source_offset"])
-    assert keyed.count() == distinct
+    assert tables.scan_table(spark, table).count() == spark.table(table).count() == distinct
 
 
 def test_recovery_sequence(spark, sf0001):

@@ -18,6 +18,9 @@ PAYLOADS = [
     ("{'symbol':'A','price':1.5}", None, "not_object"),
     ('{"symbol":"A","price":1.5} junk', None, "not_object"),
     ('{"symbol":"A","price":1.5},{"price":2}', None, "not_object"),
+    ('{"symbol":"A","price":1.5}]', None, "not_object"),
+    ('{"symbol":"A","price":1.5}] junk', None, "not_object"),
+    ('{"symbol":"A","price":1.5}} junk', None, "not_object"),
     ('{"symbol":"A","price":NaN}', None, "not_object"),
     ('{"symbol":"A","price":"NaN"}', None, "bad_field"),
     ('{"symbol":"A","price":"Infinity"}', None, "bad_field"),
@@ -35,9 +38,9 @@ def test_only_one_complete_object_decodes(spark):
 
 
 def test_frame_with_text_after_it_is_not_json(spark):
-    df = spark.createDataFrame([('{"data":[1,2]}',), ('{"data":[1,2]} x',), ('{"data":[]}{}',)], "value string").coalesce(1)
+    df = spark.createDataFrame([('{"data":[1,2]}',), ('{"data":[1,2]} x',), ('{"data":[]}{}',), ('{"data":[1]}]',), ('{"data":[1]}] x',)], "value string").coalesce(1)
     sizes = df.select(F.size(frame_data(parse_frame("value"))).alias("n")).collect()
-    assert [r.n for r in sizes] == [2, None, None]
+    assert [r.n for r in sizes] == [2, None, None, None, None]
 
 
 def test_person_fields(spark):

@@ -17,11 +17,15 @@ def col_(c: str | Column) -> Column:
 def parse_json_value(text: str | Column) -> Column:
     """Text as a VARIANT; null unless it is exactly one JSON value.
 
-    The parser itself accepts any text after a complete value, so the value is
-    parsed as the only element of a list.
+    The parser itself accepts any text after a complete value. So the value is
+    parsed as the first element of a list that ends with the length of the text:
+    text that closes the list early cuts that number off.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), col_(text), F.lit("]")))
-    return F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
+    text = col_(text)
+    length = F.char_length(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), length.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(listed, "$[1]", "int") == length) & F.variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(listed, "$[0]", "variant"))
 
 
 def is_finite(c: str | Column) -> Column:

@@ -29,10 +29,13 @@ def decode_trade(value: str | Column, schema_ddl: str = TRADE_DDL) -> Column:
     non-JSON or non-object payloads give all-null fields.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.concat(F.lit("["), payload_text(value), F.lit("]"))
-    # As the only element of a list, a value with text after it is malformed.
-    found = F.from_json(listed, f"array<struct<{schema_ddl}>>", strict)
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    text = payload_text(value)
+    length = F.char_length(text)
+    # As in `parse_json_value`: text after the object cuts off the length at the end of the list.
+    listed = F.concat(F.lit("["), text, F.lit(',{"_length":'), length.cast("string"), F.lit("}]"))
+    found = F.from_json(listed, f"array<struct<{schema_ddl}, _length int>>", strict)
+    whole = (F.size(found) == 2) & (F.get(found, F.lit(1))["_length"] == length)
+    return F.when(whole, F.get(found, F.lit(0)).dropFields("_length"))
 
 
 def with_decoded_trade(df, value: str = "value"):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.common import epoch_ms
 from tickflow.functions.persons import MAX_TEXT, decode_person, fold_name, person_problems
+from tickflow.operators.ordered import BUCKET, ROWS_PER_BUCKET, with_preceding, with_time_buckets
 from tickflow.operators.positions import distinct_positions
 from tickflow.schemas import PERSON_FIELDS, PERSON_TEXT_FIELDS, POSITION
+from tickflow.session import materialize
 
 ORDER = ("timestamp", "partition", "offset")
 
@@ -43,6 +46,25 @@ def latest_per_name(decoded: DataFrame) -> DataFrame:
     )
 
 
+def person_versions(decoded: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Every version of each person: (full_name, version, the other fields, valid_from, valid_to).
+
+    A usable record starts a version if it is its name's first or differs from the
+    record before it in any field; versions end where the next begins. A name's
+    records are compared in buckets along time, so that one name may have any number.
+    """
+    key, fields = ["full_name"], list(PERSON_FIELDS[1:])
+    timed = materialize(usable_persons(decoded).withColumn("_ms", epoch_ms("timestamp")), "usable-persons")
+    scan = with_preceding(with_time_buckets(timed, key, "_ms", rows_per_bucket), key, ORDER, BUCKET, 1)
+    before = F.lag(F.struct(*fields)).over(Window.partitionBy(*key, BUCKET).orderBy("_seq"))
+    changed = scan.withColumn("_new", (F.col("_seq") == 1) | ~F.struct(*fields).eqNullSafe(before)).where("_new AND NOT _carry")
+    starts = changed.select(*key, *fields, F.col("timestamp").alias("valid_from"), BUCKET, F.col("_seq").alias("_at"))
+    starts = materialize(starts, "person-versions")
+    numbered = with_preceding(starts, key, ["_at"], BUCKET, 0).withColumn("version", F.col("_seq").cast("int"))
+    ends = numbered.select(*key, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return numbered.join(ends, [*key, "version"], "left").select(*key, "version", *fields, "valid_from", "valid_to")
+
+
 def merge_persons(store: DataFrame, decoded: DataFrame) -> DataFrame:
     """The person table after the upsert: each name's latest record replaces the stored row."""
     latest = latest_per_name(decoded).select(*PERSON_FIELDS)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import tables
+from tickflow.archive import archive_summary, archive_trades, read_archive
 from tickflow.session import new_run_dir
-from tickflow.sources.files import landed_path
+from tickflow.sources.files import landed_path, read_landed
 
 NAMESPACE = "market"
 MARKET_TABLES = ("trade_store", "person_store")
@@ -49,4 +50,17 @@ def namespace_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.drop_namespace(spark, NAMESPACE)
 
 
+def trade_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the trade table by UTC trade day and report what each day holds, read back from the archive."""
+    folder = f"{new_run_dir(spark, 'trade-archive')}/trades"
+    archive_trades(read_landed(spark, data_dir, "trade_store"), folder)
+    return archive_summary(read_archive(spark, folder))
+
+
 TRADE_TABLE_SCAN_SQL = "SELECT id, symbol, price, volume, timestamp_unix, conditions FROM trade_store"
+
+TRADE_ARCHIVE_BY_DAY_SQL = """
+SELECT CAST(make_timestamp(timestamp_unix * 1000) AS DATE) AS day, count(*) AS rows, count(DISTINCT symbol) AS symbols,
+       min(timestamp_unix) AS first_time, max(timestamp_unix) AS last_time
+FROM trade_store GROUP BY 1
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow import tables
 from tickflow.operators import persons
+from tickflow.session import new_namespace, new_run_dir
 from tickflow.sources.files import read_landed
 
 APPROX_RSD = 0.01
@@ -42,3 +44,13 @@ def approx_distinct_persons_per_country(spark: SparkSession, data_dir: str) -> D
     """Approximate distinct names per country on the person topic."""
     usable = persons.usable_persons(_decoded(spark, data_dir))
     return usable.groupBy("country").agg(F.approx_count_distinct("full_name", APPROX_RSD).alias("persons"))
+
+
+def person_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each person with the time it was valid, in a table keyed by name and version."""
+    table = f"`{new_namespace('person_history')}`.`person_history`"
+    tables.create_namespace(spark, table.split("`")[1], new_run_dir(spark, "person-history"))
+    versions = persons.person_versions(_decoded(spark, data_dir))
+    tables.create_keyed_table(spark, table, versions.schema, key=("full_name", "version"))
+    tables.write_batch(versions, table, "history", 0)
+    return tables.scan_table(spark, table)

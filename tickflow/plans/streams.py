@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow import tables
 from tickflow.functions.ids import stable_id
 from tickflow.functions.messages import decode_trade
+from tickflow.operators.commits import skipped_records
 from tickflow.operators.frames import frames_to_messages
 from tickflow.plans import PERSON_TOPIC, TRADE_TOPIC
 from tickflow.schemas import POSITION, FRAME_SCHEMA, PERSON_FIELDS, TOPIC_SCHEMA, TRADE_FIELDS
@@ -79,9 +80,7 @@ def run_trade_ingest(
     same checkpoint continues where the last one committed.
     """
     records = read_topic(spark, topic, **source)
-    ingest.create_trade_table(spark, table)
-    if commit_log:
-        ingest.create_commit_log(spark, commit_log)
+    ingest.create_trade_table(spark, table, ids)
     q = ingest.start_trade_ingest(
         records, table, checkpoint, ids=ids, generation=generation, commit_log=commit_log, after_commits=after_commits,
         dedup_horizon=dedup_horizon,
@@ -108,8 +107,36 @@ def trade_topic_to_table_stable(spark: SparkSession, data_dir: str) -> DataFrame
         spark, TRADE_TOPIC, table, ws.checkpoint("ingest"), landed_dir=data_dir, landed_name="trade_messages",
         ids="stable", generation="g0",
     )
-    stored = tables.scan_table(spark, table)
-    return tables.latest_per_key(stored.select(*TRADE_COLUMNS, "source_offset"), ["id"], ["source_offset"]).select(*TRADE_COLUMNS)
+    return tables.scan_table(spark, table).select(*TRADE_COLUMNS)
+
+
+def ingest_batch_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Rows, offsets and wall time per micro-batch and partition of the trade ingest, from its own commit log."""
+    ws = Workspace.new(spark, "ingest-metrics")
+    log = ws.table("ingest_offsets")
+    run_trade_ingest(
+        spark, TRADE_TOPIC, ws.table("trades"), ws.checkpoint("ingest"), landed_dir=data_dir, landed_name="trade_messages",
+        commit_log=log, max_files_per_trigger=max_files_per_trigger,
+    )
+    return tables.scan_table(spark, log).select(
+        "batch_id", "topic", "partition", "rows", "start_offset", "end_offset", "wall_ms"
+    )
+
+
+def backfill_skipped(records: DataFrame, commits: DataFrame, table: str, generation: str = "g0") -> None:
+    """Write the `records` that the ingest behind `commits` jumped over to the keyed trade `table`, under their stable ids."""
+    rows = ingest.decode_batch(skipped_records(records, commits), "stable", generation)
+    tables.write_batch(rows, table, f"{generation}-backfill", 0)
+
+
+def skipped_offset_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic records below the committed offsets that no committed batch read."""
+    ws = Workspace.new(spark, "skipped-backfill")
+    table = ws.table("trades")
+    ingest.create_trade_table(spark, table, "stable")
+    backfill_skipped(read_landed(spark, data_dir, "trade_messages"), read_landed(spark, data_dir, "ingest_offsets"), table)
+    position = [F.col(f"source_{c}").alias(c) for c in POSITION]
+    return tables.scan_table(spark, table).select(*position, *TRADE_COLUMNS)
 
 
 def trade_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,12 +336,11 @@ def feed_frames_to_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_topic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the person topic into the person table keyed by full name."""
     ws = Workspace.new(spark, "person-upsert")
-    log, quarantine, merged = ws.table("person_updates"), ws.table("person_quarantine"), ws.table("persons")
-    persons.create_person_tables(spark, log, quarantine)
-    await_completion(persons.start_person_upsert(_person_stream(spark, data_dir), log, quarantine, ws.checkpoint("upsert")))
-    snapshot = persons.merged_person_table(read_landed(spark, data_dir, "person_store"), tables.scan_table(spark, log))
-    snapshot.write.mode("overwrite").saveAsTable(merged)
-    return spark.table(merged).select(*PERSON_FIELDS)
+    table, quarantine = ws.table("persons"), ws.table("person_quarantine")
+    persons.create_person_table(spark, table, quarantine)
+    persons.store_persons(read_landed(spark, data_dir, "person_store"), table)
+    await_completion(persons.start_person_upsert(_person_stream(spark, data_dir), table, quarantine, ws.checkpoint("upsert")))
+    return tables.scan_table(spark, table).select(*PERSON_FIELDS)
 
 
 def person_relational_append(spark: SparkSession, data_dir: str) -> DataFrame:

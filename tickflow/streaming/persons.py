@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import tables
 from tickflow.functions.persons import MAX_TEXT
-from tickflow.operators.persons import decoded_persons, quarantined_persons, relational_rows, usable_persons
-from tickflow.schemas import PERSON_FIELDS, PERSON_SCHEMA
+from tickflow.operators.persons import ORDER, decoded_persons, quarantined_persons, relational_rows, usable_persons
+from tickflow.schemas import PERSON_FIELDS, PERSON_SCHEMA, POSITION
+from tickflow.streaming.ingest import batch_commits, create_commit_log, not_yet_loaded
 from tickflow.streaming.runner import start_foreach_batch, writer_generation
 
 # Upserts keep the record's source order so the latest per name can be chosen later.
@@ -37,6 +40,20 @@ def create_person_tables(spark: SparkSession, log: str, quarantine: str) -> None
     tables.create_table(spark, quarantine, QUARANTINE_SCHEMA)
 
 
+def create_person_table(spark: SparkSession, table: str, quarantine: str) -> None:
+    """Create the person table, which shows the latest record of each full_name, and the quarantine."""
+    tables.create_keyed_table(spark, table, PERSON_LOG_SCHEMA, key=("full_name",), order=ORDER)
+    tables.create_table(spark, quarantine, QUARANTINE_SCHEMA)
+
+
+def store_persons(store: DataFrame, table: str) -> None:
+    """Put the rows of an earlier person table into `table`, ranked below any record of the topic."""
+    types = {f.name: f.dataType for f in PERSON_LOG_SCHEMA.fields}
+    unranked = [F.lit(None).cast(types[c]).alias(c) for c in ORDER]
+    tables.write_batch(store.select(*PERSON_FIELDS, *unranked), table, "store", 0)
+    tables.compact(store.sparkSession, table)
+
+
 def start_person_upsert(records: DataFrame, log: str, quarantine: str, checkpoint: str, generation: str = "g0") -> StreamingQuery:
     """Decode person records per micro-batch; usable ones go to the upsert log, the rest to quarantine."""
     gen = writer_generation(generation, checkpoint)
@@ -95,16 +112,31 @@ def generated_key(partition: F.Column, offset: F.Column) -> F.Column:
     )
 
 
+def key_position(key: F.Column) -> tuple[F.Column, F.Column]:
+    """The partition and offset that `generated_key` made `key` of."""
+    return F.shiftright(key, 40).cast("int").alias("partition"), key.bitwiseAND(F.lit((1 << 40) - 1)).alias("offset")
+
+
 def start_relational_append(records: DataFrame, table: str, quarantine: str, checkpoint: str, generation: str = "g0") -> StreamingQuery:
+    """Append the person records of one topic that fit to `table`, once per source position; the rest go to `quarantine`."""
+    spark = records.sparkSession
     gen = writer_generation(generation, checkpoint)
+    log = tables.sibling(table, "_offsets")
+    create_commit_log(spark, log)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dec = decoded_persons(batch).persist()
+        began = time.monotonic()
+        earlier = (F.col(tables.GEN_COL) == gen) & (F.col(tables.BATCH_COL) < batch_id)
+        appended = spark.table(table).where(earlier).select(*key_position(F.col("id")))
+        stored = appended.unionByName(spark.table(quarantine).where(earlier).select("partition", "offset"))
+        dec = decoded_persons(not_yet_loaded(batch, stored, spark.table(log).where(earlier))).persist()
         try:
             good, bad = relational_rows(dec)
             rows = good.select(generated_key(F.col("partition"), F.col("offset")).alias("id"), *PERSON_FIELDS)
             tables.write_batch(rows, table, gen, batch_id)
             tables.write_batch(bad.select("topic", "partition", "offset", F.lit("rejected").alias("reason")), quarantine, gen, batch_id)
+            positions = dec.select(*[F.col(c).alias(f"source_{c}") for c in POSITION])
+            tables.write_batch(batch_commits(positions, batch_id, round(1000 * (time.monotonic() - began))), log, gen, batch_id)
         finally:
             dec.unpersist()
 

@@ -5,8 +5,12 @@ generation (`_gen`) and micro-batch (`_batch`). Each micro-batch overwrites
 exactly its own partition, so a batch that runs again after a crash leaves
 its rows once, and `TRUNCATE TABLE` leaves a table the stream can keep
 appending to. The primary key is recorded as a table property; Spark does
-not enforce keys, so keyed reads take the latest row per key
-(`latest_per_key`).
+not enforce keys.
+
+A keyed table (`create_keyed_table`) has one row per key for every reader. Its
+name is a view over a base, bucketed by key, and the batches written since. Of
+the rows of a key the view shows the last one. `compact` merges the batches into a
+new base and then points the view to it, which readers see as a single step.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from tickflow.schemas import ddl
 GEN_COL = "_gen"
 BATCH_COL = "_batch"
 INTERNAL = (GEN_COL, BATCH_COL)
+CHANGES, BASE = "_changes", "_base_"
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -46,13 +51,87 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts}{props}")
 
 
+def sibling(name: str, suffix: str) -> str:
+    """Name of the table beside `name` that is called like it with `suffix`."""
+    *namespace, table = name.replace("`", "").split(".")
+    return ".".join(f"`{part}`" for part in (*namespace, table + suffix))
+
+
+def quoted(columns: Sequence[str], of: str = "") -> str:
+    return ", ".join(f"{of}`{c}`" for c in columns)
+
+
+def create_keyed_table(
+    spark: SparkSession, name: str, schema: T.StructType, key: Sequence[str], order: Sequence[str] = ()
+) -> None:
+    """Create a table that shows one row per `key`: the one with the largest `order`, then the one written last."""
+    changes = sibling(name, CHANGES)
+    create_table(spark, changes, schema, key)
+    spark.sql(f"ALTER TABLE {changes} SET TBLPROPERTIES ('row_order' = '{','.join(order)}')")
+    if not spark.catalog.tableExists(name):
+        _show_latest(spark, name, None)
+
+
+def is_keyed(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(sibling(name, CHANGES))
+
+
+def _key_and_order(spark: SparkSession, name: str) -> tuple[list[str], list[str]]:
+    found = dict(tuple(r) for r in spark.sql(f"SHOW TBLPROPERTIES {sibling(name, CHANGES)}").collect())
+    return found["primary_key"].split(","), [*filter(None, found["row_order"].split(",")), *INTERNAL]
+
+
+def _show_latest(spark: SparkSession, name: str, base: str | None) -> None:
+    """Point the keyed table `name` to `base` and all changes."""
+    changes = sibling(name, CHANGES)
+    key, order = _key_and_order(spark, name)
+    stored = spark.table(changes).columns
+    shown = [c for c in stored if c not in INTERNAL]
+    rest = [c for c in shown if c not in key]
+    rows = " UNION ALL ".join(f"SELECT {quoted(stored)} FROM {t}" for t in (changes, base) if t)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(f'`{c}`' if c in key else f'last.`{c}`' for c in shown)} FROM ("
+        f"SELECT {quoted(key)}, max_by(struct({quoted(rest)}), struct({quoted(order)})) AS last FROM ({rows}) GROUP BY {quoted(key)})"
+    )
+
+
+def compact(spark: SparkSession, name: str, buckets: int = 64) -> None:
+    """Merge the changes of the keyed table `name` into a new base of `buckets` files by key.
+
+    What readers see does not change, whenever this stops or batches are written
+    meanwhile: rows that are still in the changes lose nothing by being in the base
+    too. The base before this one is kept for readers that have begun; older ones go.
+    """
+    changes = sibling(name, CHANGES)
+    merged = [dict(x.split("=", 1) for x in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {changes}").collect()]
+    if not merged:
+        return
+    prefix = sibling(name, BASE).replace("`", "").rsplit(".", 1)
+    in_namespace = spark.catalog.listTables(f"`{prefix[0]}`") if len(prefix) == 2 else spark.catalog.listTables()
+    numbers = sorted(int(n) for t in in_namespace if t.name.startswith(prefix[-1]) and (n := t.name[len(prefix[-1]) :]).isdigit())
+    key, order = _key_and_order(spark, name)
+    rows = spark.table(changes)
+    if numbers:
+        rows = rows.unionByName(spark.table(sibling(name, f"{BASE}{numbers[-1]}")))
+    last = rows.groupBy(*key).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in key]), F.struct(*order)).alias("last"))
+    base = sibling(name, f"{BASE}{numbers[-1] + 1 if numbers else 1}")
+    last.select(*key, "last.*").repartition(buckets, *key).write.format("parquet").bucketBy(buckets, *key).sortBy(*key).saveAsTable(base)
+    _show_latest(spark, name, base)
+    for number in numbers[:-1]:
+        spark.sql(f"DROP TABLE {sibling(name, f'{BASE}{number}')}")
+    parts = ", ".join(f"PARTITION (`{GEN_COL}` = '{m[GEN_COL]}', `{BATCH_COL}` = {m[BATCH_COL]})" for m in merged)
+    spark.sql(f"ALTER TABLE {changes} DROP IF EXISTS {parts}")
+
+
 def write_batch(df: DataFrame, table: str, generation: str, batch_id: int) -> None:
     """Replace the rows of one micro-batch in `table` (idempotent under replay).
 
     Columns are selected in the table's order by name, then written with a
-    static partition spec, which overwrites that partition only.
+    static partition spec, which overwrites that partition only. In a keyed
+    table they replace the rows with equal keys.
     """
     spark = df.sparkSession
+    table = sibling(table, CHANGES) if is_keyed(spark, table) else table
     cols = [f.name for f in spark.table(table).schema.fields if f.name not in INTERNAL]
     view = f"_tickflow_batch_{abs(hash((table, generation, batch_id)))}"
     df.select(*cols).createOrReplaceTempView(view)
@@ -82,6 +161,9 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Colu
 
 def truncate(spark: SparkSession, name: str) -> None:
     """Remove all rows, keeping the schema and partitioning."""
+    if is_keyed(spark, name):
+        _show_latest(spark, name, None)
+        name = sibling(name, CHANGES)
     spark.sql(f"TRUNCATE TABLE {name}")
     spark.catalog.refreshTable(name)
 
