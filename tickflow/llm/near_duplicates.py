@@ -18,6 +18,7 @@ SLOTS = 337  # a prime
 MISSED = 1 / 79_000  # the largest chance that a pair just similar enough shares no band
 PAIRS_PER_MEMBER = 4
 RARE = 8
+HUBS_GROW = 16
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -167,8 +168,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Equal sets are united first and only one document of each goes on. In a
     crowded bucket, members that could only reach `percent` with a few others are
     compared with those, all others with the most typical member, and the groups
-    so found are merged. Each further turn compares those still apart with twice as
-    many members. So a large group of copies costs a few comparisons per member, and
+    so found are merged. Each further turn compares those still apart with HUBS_GROW
+    times as many members. So a large group of copies costs a few comparisons per member, and
     every pair that shares a bucket is compared, already connected, or too unlike to
     be linked. An empty table gives an empty result.
     """
@@ -211,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         crowd, used = None, [open_buckets, left]
         if not open_buckets.where("crowded").isEmpty():
             able, close, behind = sift_crowd(left.where("crowded").drop("crowded"), sets, percent)
-            able = materialize(able.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(2**turn))), "crowd")
+            able = materialize(able.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS_GROW**turn))), "crowd")
             used += [able, *behind]
             hubs = able.groupBy("bucket", "lot").agg(
                 F.min_by(F.struct("doc_id", "group_id"), F.struct("rare", F.xxhash64("doc_id", F.lit(turn)))).alias("hub")
