@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.functions.ids import random_uuid
 from tickflow.functions.messages import encode_trade
 from tickflow.operators import clustering, market
+from tickflow.operators.forecast import forecast_next_price
 from tickflow.sources.files import read_landed
 
 
@@ -132,6 +133,11 @@ def symbol_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.kmeans_symbols(_store(spark, data_dir), 4, 100)
 
 
+def next_trade_price_forecast(spark: SparkSession, data_dir: str, split_ms: int = 1_715_904_000_000) -> DataFrame:
+    """Forecasts for every trade since 2024-05-17 UTC, learned from the trades before, beside the prices that followed."""
+    return forecast_next_price(read_landed(spark, data_dir, "trade_store"), split_ms)
+
+
 def encode_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored trades serialised back into topic messages."""
     return _store(spark, data_dir).select("id", encode_trade().alias("message"))
