@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -86,13 +87,51 @@ def test_expected_counts_and_likelihood_equal_sums_over_all_paths():
             for p in paths
         )
         assert log == pytest.approx(math.log(total))
-    start, move, emit = model.expected_counts(np.concatenate(sequences), np.array([3, 1, 2]))
+    start, move, emit, log = model.expected_counts(np.concatenate(sequences), np.array([3, 1, 2]))
+    assert log == pytest.approx(found.sum())
     assert (start.sum(), move.sum(), emit.sum()) == pytest.approx((3, 3, 6))
     assert emit.sum(axis=1)[[3, 5, 9]] == pytest.approx([2, 1, 3])
     better = lm.HiddenMarkovModel.from_counts(start, move, emit)
     assert better.forward(np.concatenate(sequences), np.array([3, 1, 2])).sum() > found.sum()
 
 
+def test_score_is_the_sum_over_all_paths_of_the_trained_model(spark, monkeypatch):
+    models, train = [], lm.trained_model
+    monkeypatch.setattr(lm, "trained_model", lambda *args: models.append(train(*args)) or models[-1])
+    many = [f"w{i}" for i in range(4300)]  # more words than have a class of their own
+    texts = ["W1 w2 w1", "w2 w4299 w3", "w4299 new w1", "", " ".join(many), " ".join(many[:4000]), "w1 w2 w1"]
+    rows = [(i, text, i == 2) for i, text in enumerate(texts)]
+    found = {r.doc_id: r for r in lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+
+    counts = Counter(w for _, text, held_out in rows if not held_out for w in [*text.lower().encode().split(), b""])
+    own = {w: i for i, w in enumerate(sorted(counts, key=lambda w: (-counts[w], w))[: lm.OWN_CLASSES])}
+    place = lambda w: own.get(w, lm.ending_class(w))
+    weight = lambda c: sum(n + 0.5 for w, n in counts.items() if place(w) == c) + 0.5 * (c >= lm.OWN_CLASSES)
+    model = models[0]
+    for i in (0, 1, 2, 3, 6):
+        tokens = [*texts[i].lower().encode().split(), b""]
+        classes = [place(w) for w in tokens]
+        chance = sum(
+            model.start[p[0]] * math.prod(model.move[a, b] for a, b in zip(p, p[1:])) * math.prod(model.emit[c, s] for c, s in zip(classes, p))
+            for p in np.ndindex(*[lm.STATES] * len(tokens))
+        )
+        within = math.prod((counts[w] + 0.5) / weight(c) for w, c in zip(tokens, classes))
+        assert found[i].score == pytest.approx(math.log10(chance * within))
+        assert found[i].n_known == sum(w in counts for w in tokens)
+
+
+def test_parts_within_a_text_do_not_count_as_starts():
+    random_ = np.random.default_rng(5)
+    model = lm.HiddenMarkovModel.from_counts(*[random_.random(s) for s in ((lm.STATES,), (lm.STATES,) * 2, (lm.CLASSES, lm.STATES))])
+    sequences = [random_.integers(lm.CLASSES, size=n) for n in (3 * lm.SEGMENT_TOKENS + 5, 7, lm.SEGMENT_TOKENS)]
+    tokens, lengths, begins = lm.segments(sequences)
+    assert (len(tokens), lengths.sum(), begins.sum()) == (sum(map(len, sequences)), len(tokens), 3)
+    start, _, emit, log = model.expected_counts(tokens, lengths, begins)
+    assert (start.sum(), emit.sum()) == pytest.approx((3, len(tokens)))
+    whole = model.forward(np.concatenate(sequences), np.array([len(s) for s in sequences])).sum()
+    assert log == pytest.approx(whole, rel=1e-3)
+
+
 def test_scores_of_odd_and_held_out_texts(spark):
     pick = random.Random(3)
     word = lambda kind: f"{kind}{pick.randrange(30)}"

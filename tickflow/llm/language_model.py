@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -30,9 +31,8 @@ OWN_CLASSES = 4000
 ENDING_CLASSES = 1024
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 STATES = 8
-FIRST_GUESS_TEXTS = 2000
-FIRST_GUESS_STEPS = 25
-STEPS = 3
+FIRST_SHARES = (64, 8)  # training sets out on one text in 64, then in 8, and ends on all
+LEAST_GAIN = 0.001  # natural log likelihood per token that one more training step must bring
 SEGMENT_TOKENS = 256
 BATCH_TOKENS = 400_000
 COUNTED_WORDS = 400_000
@@ -60,52 +60,70 @@ class HiddenMarkovModel:
         start, move, emit = start + SMOOTHING, move + SMOOTHING, emit + SMOOTHING
         return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
-    def forward(self, tokens: np.ndarray, lengths: np.ndarray, keep: bool = False):
+    def forward(self, tokens: np.ndarray, lengths: np.ndarray, keep: bool = False, begins: np.ndarray | None = None):
         """Natural log likelihood of each sequence; with `keep`, also the scaled state chances.
 
+        Where `begins` is false, a sequence goes on within a text. Its first state is
+        then as likely as that state is anywhere in long texts.
+
         `tokens` holds the class sequences one after another. All sequences
         advance together, the longest first, and the state chances are scaled
-        to 1 at every token, so no length underflows.
+        to 1 at every token, so no length underflows. The chances are kept in the
+        order they are computed in: all first tokens, all second ones and so on.
         """
         order = np.argsort(-lengths, kind="stable")
-        starts = (np.cumsum(lengths) - lengths)[order]
         active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
-        total = np.zeros(len(lengths))
-        states = np.empty((len(tokens), STATES)) if keep else None
+        ends = np.cumsum(active)
+        starts = (np.cumsum(lengths) - lengths)[order]
+        ranks = np.arange(len(tokens)) - np.repeat(ends - active, active)
+        tokens = tokens[starts[ranks] + np.repeat(np.arange(len(active)), active)]
+        total, emit, move = np.zeros(len(lengths)), np.ascontiguousarray(self.emit.T), self.move.T
+        states = np.empty((STATES, len(tokens))) if keep else None
         scale = np.empty(len(tokens)) if keep else None
-        now = np.tile(self.start, (len(lengths), 1))
-        for t, n in enumerate(active.tolist()):
-            at = starts[:n] + t
-            now = (now[:n] @ self.move if t else now[:n]) * self.emit[tokens[at]]
-            sums = now.sum(axis=1)
-            now /= sums[:, None]
+        now = np.repeat(self.start[:, None], len(lengths), axis=1)
+        if begins is not None:
+            now[:, ~begins[order]] = np.linalg.matrix_power(self.move, 1024).mean(axis=0)[:, None]
+        for t, (n, end) in enumerate(zip(active.tolist(), ends.tolist())):
+            now = (move @ now[:, :n] if t else now) * emit.take(tokens[end - n : end], axis=1)
+            sums = now.sum(axis=0)
+            now /= sums
             total[:n] += np.log(sums)
             if keep:
-                states[at], scale[at] = now, sums
+                states[:, end - n : end], scale[end - n : end] = now, sums
         found = np.empty(len(lengths))
         found[order] = total
-        return (found, states, scale, starts, active) if keep else found
+        return (found, tokens, states, scale, order, active) if keep else found
 
-    def expected_counts(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """How often each start, move and emission is expected to have happened (Baum-Welch)."""
-        _, states, scale, starts, active = self.forward(tokens, lengths, keep=True)
-        after = np.ones((len(lengths), STATES))
-        moves = np.zeros((STATES, STATES))
-        for t in range(len(active) - 1, 0, -1):
-            at = starts[: active[t]] + t
-            coming = after[: active[t]] * self.emit[tokens[at]] / scale[at][:, None]
-            moves += states[at - 1].T @ coming
-            states[at] *= after[: active[t]]
-            after[: active[t]] = coming @ self.move.T
-        states[starts] *= after
-        emitted = np.column_stack([np.bincount(tokens, s, CLASSES) for s in states.T])
-        return states[starts].sum(axis=0), moves * self.move, emitted
+    def expected_counts(
+        self, tokens: np.ndarray, lengths: np.ndarray, begins: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """How often each start, move and emission is expected to have happened (Baum-Welch), and the log likelihood.
 
-
-def segments(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sequences joined, and the lengths of their parts of at most SEGMENT_TOKENS."""
-    lengths = [min(SEGMENT_TOKENS, len(s) - i) for s in sequences for i in range(0, len(s), SEGMENT_TOKENS)]
-    return np.concatenate(sequences), np.array(lengths)
+        `begins` is as in `forward`; only sequences that begin a text count as starts.
+        """
+        found, tokens, states, scale, order, active = self.forward(tokens, lengths, keep=True, begins=begins)
+        emit = np.ascontiguousarray(self.emit.T)
+        after = np.ones((STATES, len(lengths)))
+        moves = np.zeros((STATES, STATES))
+        end = len(tokens)
+        for n, before in zip(active[:0:-1].tolist(), active[-2::-1].tolist()):
+            at, start = slice(end - n, end), end - n - before
+            coming = after[:, :n] * emit.take(tokens[at], axis=1) / scale[at]
+            moves += states[:, start : start + n] @ coming.T
+            states[:, at] *= after[:, :n]
+            after[:, :n] = self.move @ coming
+            end -= n
+        states[:, :end] *= after
+        emitted = np.column_stack([np.bincount(tokens, s, CLASSES) for s in states])
+        first = states[:, :end] if begins is None else states[:, :end][:, begins[order]]
+        return first.sum(axis=1), moves * self.move, emitted, found.sum()
+
+
+def segments(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sequences joined, the lengths of their parts of at most SEGMENT_TOKENS, and which parts begin a sequence."""
+    parts = [(min(SEGMENT_TOKENS, len(s) - i), i == 0) for s in sequences for i in range(0, len(s), SEGMENT_TOKENS)]
+    lengths, begins = zip(*parts)
+    return np.concatenate(sequences), np.array(lengths), np.array(begins)
 
 
 def token_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -201,53 +219,56 @@ def encode_texts(docs: DataFrame, frequent: list[tuple[bytes, int]], weights: np
     return docs.select("doc_id", "held_out", "text").mapInArrow(encode, schema)
 
 
-def first_guess(encoded: DataFrame, weights: np.ndarray) -> HiddenMarkovModel:
-    """A model fitted to at most FIRST_GUESS_TEXTS texts, from which training on all texts sets out."""
-    random = np.random.default_rng(0)
-    emit = weights[:, None] * random.gamma(2, size=(CLASSES, STATES))
-    model = HiddenMarkovModel.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 80 * np.eye(STATES), emit)
-    head = F.substring("classes", 1, 2 * SEGMENT_TOKENS)
-    sample = encoded.select("row", head.alias("head")).orderBy(F.xxhash64("row")).limit(FIRST_GUESS_TEXTS).collect()
-    if sample:
-        tokens, lengths = segments([np.frombuffer(r.head, "<u2") for r in sample])
-        for _ in range(FIRST_GUESS_STEPS):
-            model = HiddenMarkovModel.from_counts(*model.expected_counts(tokens, lengths))
-    return model
+def untrained_model(weights: np.ndarray) -> HiddenMarkovModel:
+    """States that mostly stay, each with the classes about as frequent as in the corpus."""
+    emit = weights[:, None] * np.random.default_rng(0).gamma(2, size=(CLASSES, STATES))
+    return HiddenMarkovModel.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 80 * np.eye(STATES), emit)
 
 
-def baum_welch(encoded: DataFrame, model: HiddenMarkovModel, steps: int = STEPS) -> HiddenMarkovModel:
-    """Re-estimate the model from the expected counts over all of `encoded`, `steps` times.
+def baum_welch(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
+    """Re-estimate the model from the expected counts over all of `encoded` until that gains less than LEAST_GAIN.
 
     Each task sums the counts of its texts, in segments; a few tasks then add up
     those sums, whose size does not depend on the corpus.
     """
-    shapes = [(STATES,), (STATES, STATES), (CLASSES, STATES)]
+    shapes = [(STATES,), (STATES, STATES), (CLASSES, STATES), ()]
     cuts = np.cumsum([math.prod(s) for s in shapes])[:-1]
 
-    for _ in range(steps):
-
-        def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            total = 0
-            for _, sequences in token_batches(batches, 0):
-                counts = model.expected_counts(*segments(sequences))
-                total = total + np.concatenate([c.ravel() for c in counts])
-            if not isinstance(total, int):
-                part = TaskContext.get().partitionId() % 16
-                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total.tobytes()]})
-
-        def add(parts: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(c) for c in parts["counts"])
-            return pd.DataFrame({"counts": [total.tobytes()]})
-
-        sums = encoded.select("classes").mapInArrow(expect, "part int, counts binary")
+    def expect(model: HiddenMarkovModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for _, sequences in token_batches(batches, 0):
+            counts = model.expected_counts(*segments(sequences))
+            total = total + np.concatenate([np.ravel(c) for c in counts])
+        if not isinstance(total, int):
+            part = TaskContext.get().partitionId() % 16
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total.tobytes()]})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c) for c in parts["counts"])
+        return pd.DataFrame({"counts": [total.tobytes()]})
+
+    before, gain = -math.inf, math.inf
+    while gain >= LEAST_GAIN:
+        sums = encoded.select("classes").mapInArrow(partial(expect, model), "part int, counts binary")
         rows = sums.groupBy("part").applyInPandas(add, "counts binary").collect()
         if not rows:
             break
-        counts = np.split(sum(np.frombuffer(r.counts) for r in rows), cuts)
-        model = HiddenMarkovModel.from_counts(*[c.reshape(s) for c, s in zip(counts, shapes)])
+        *counts, likelihood = np.split(sum(np.frombuffer(r.counts) for r in rows), cuts)
+        start, move, emit = [c.reshape(s) for c, s in zip(counts, shapes)]
+        model = HiddenMarkovModel.from_counts(start, move, emit)
+        now = float(likelihood[0] / emit.sum())
+        before, gain = now, now - before
     return model
 
 
+def trained_model(encoded: DataFrame, weights: np.ndarray) -> HiddenMarkovModel:
+    """The model fitted to all of `encoded`, after fits to growing shares of it that bring it near at less cost."""
+    model = untrained_model(weights)
+    for share in FIRST_SHARES:
+        model = baum_welch(materialize(encoded.where(F.xxhash64("row") % share == 0), "training-share"), model)
+    return baum_welch(encoded, model)
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every row of `docs` (doc_id, text, held_out), learning from those not held out.
 
@@ -263,8 +284,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     frequent = [(bytes(word), n) for word, n in frequent]
     weights = class_weights(counts, frequent[:OWN_CLASSES])
     encoded = materialize(encode_texts(docs, frequent, weights), "encoded-texts")
-    training = encoded.where("NOT held_out")
-    model = baum_welch(training, first_guess(training, weights))
+    model = trained_model(encoded.where("NOT held_out"), weights)
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sequences in token_batches(batches, 7):
