@@ -9,7 +9,7 @@ from tickflow.functions.persons import decode_person, person_problems
 from tickflow.operators.market import conditions_code_frequency
 from tickflow.plans import catalog
 from tickflow.schemas import POSITION
-from tickflow.streaming import aggregates, ingest
+from tickflow.streaming import ingest, parts
 from tickflow.streaming.runner import await_completion
 
 # Made-up payloads: (text, decoded price, reason it is malformed)
@@ -90,10 +90,9 @@ def test_ingest_and_totals_do_not_depend_on_batches(spark, landed_in_parts, tmp_
     once = records.dropDuplicates(list(POSITION))
     assert spark.table("parts.trades").count() == once.count()
 
-    totals = aggregates.running_totals(aggregates.decoded_stream(stream))
-    aggregates.create_keyed_log(spark, "parts.totals", totals.schema, ["symbol"])
-    await_completion(aggregates.start_update_log(totals, "parts.totals", f"{tmp_path}/totals"))
-    found = {r.symbol: r.trades for r in aggregates.current_state(spark, "parts.totals", ["symbol"]).collect()}
+    await_completion(parts.start_parts(stream, parts.total_parts, "parts.totals", f"{tmp_path}/totals"))
+    assert spark.table("parts.totals").select("_batch").distinct().count() > 3
+    found = {r.symbol: r.trades for r in parts.merged_totals(spark.table("parts.totals")).collect()}
     decoded = once.select(decode_trade("value")["symbol"].alias("symbol")).where("symbol IS NOT NULL")
     assert found == {r[0]: r[1] for r in decoded.groupBy("symbol").count().collect()}
     spark.sql("DROP DATABASE parts CASCADE")

@@ -8,6 +8,7 @@ a fresh catalog namespace.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tickflow.session import new_namespace, new_run_dir
 from tickflow.sources.files import read_landed, read_landed_stream
 from tickflow.sources.topic import read_topic
 from tickflow.streaming import aggregates as agg
-from tickflow.streaming import ingest, persons, publish
+from tickflow.streaming import ingest, parts, persons, publish
 from tickflow.streaming.runner import await_completion
 
 TRADE_COLUMNS = ("id", *TRADE_FIELDS)
@@ -212,40 +213,31 @@ def stream_late_trade_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return side(table, False).unionByName(side(quarantine, True))
 
 
-def _run_update_log(spark: SparkSession, data_dir: str, name: str, build, key: list[str]) -> DataFrame:
+def _stored_parts(spark: SparkSession, data_dir: str, name: str, parts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     ws = Workspace.new(spark, name)
-    aggregated = build(agg.decoded_stream(_trade_stream(spark, data_dir)))
-    table = ws.table("state")
-    agg.create_keyed_log(spark, table, aggregated.schema, key)
-    await_completion(agg.start_update_log(aggregated, table, ws.checkpoint(name)))
-    return agg.current_state(spark, table, key)
+    table = ws.table("parts")
+    await_completion(parts.start_parts(_trade_stream(spark, data_dir), parts_of, table, ws.checkpoint(name)))
+    return tables.scan_table(spark, table)
 
 
 def stream_symbol_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trade counts, volumes and last trade time per symbol over the trade stream."""
-    return _run_update_log(spark, data_dir, "running-totals", agg.running_totals, ["symbol"]).select(
-        "symbol", "trades", "volume", "last_time"
-    )
+    return parts.merged_totals(_stored_parts(spark, data_dir, "running-totals", parts.total_parts))
 
 
 def stream_ohlcv_bars_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars updated as trades arrive, late trades merged into their bars."""
-    return _run_update_log(spark, data_dir, "bars-final", agg.bars_with_late_merge, ["symbol", "minute_start"]).select(
-        "symbol", "minute_start", "open", "high", "low", "close", "volume", "trades"
-    )
+    return parts.merged_bars(_stored_parts(spark, data_dir, "bars-final", parts.bar_parts))
 
 
 def stream_windowed_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute VWAP per symbol over the trade stream."""
-    return _run_update_log(spark, data_dir, "windowed-vwap", agg.windowed_vwap, ["symbol", "window_start"]).select(
-        "symbol", "window_start", "vwap", "volume", "trades"
-    )
+    return parts.merged_vwap(_stored_parts(spark, data_dir, "windowed-vwap", parts.turnover_parts))
 
 
 def stream_sliding_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade counts per symbol in ten-minute windows sliding every minute."""
-    slices = _run_update_log(spark, data_dir, "sliding-counts", agg.minute_counts, ["symbol", "slice_start"])
-    return agg.sliding_counts(slices, 600_000, 60_000).select("symbol", "window_start", "trades")
+    return parts.sliding_counts(_stored_parts(spark, data_dir, "sliding-counts", parts.count_parts))
 
 
 def ohlcv_bars_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,17 @@
-"""Stateful aggregations over the trade stream.
+"""Streams with state bounded by a watermark: duplicates by position, and bars closed once their time has passed.
 
-Running aggregates use update mode: after each micro-batch the changed
-groups are appended to a keyed log table (one partition per batch, so a
-replayed batch rewrites its own rows) and the current table is the latest
-row per key. Spark keeps the aggregation state in the checkpoint, so a
-restarted query continues its totals.
+Aggregates that merge late trades are in `parts`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import tables
-from tickflow.functions.common import MINUTE_MS, floor_ms, is_finite
-from tickflow.functions.messages import decode_trade
-from tickflow.schemas import POSITION, TRADE_FIELDS
+from tickflow.schemas import POSITION
+from tickflow.streaming.parts import decoded_positions, usable
 from tickflow.streaming.runner import start_foreach_batch, writer_generation
 
 
@@ -32,28 +24,6 @@ def dedup_positions_stream(records: DataFrame, horizon: str = "1 hour", event_ti
     return records.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(POSITION))
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Distinct records with position, broker time and the five decoded trade fields.
-
-    Every position seen is remembered, so no record is dropped as late.
-    """
-    return (
-        records.dropDuplicates(list(POSITION))
-        .select(*POSITION, "timestamp", decode_trade("value").alias("_t"))
-        .select(*POSITION, "timestamp", *[F.col(f"_t.{f}").alias(f) for f in TRADE_FIELDS])
-    )
-
-
-def usable(df: DataFrame) -> DataFrame:
-    return df.where(
-        F.col("symbol").isNotNull() & F.col("timestamp_unix").isNotNull() & is_finite("price") & is_finite("volume")
-    )
-
-
-def create_keyed_log(spark: SparkSession, name: str, schema: T.StructType, key: Sequence[str]) -> None:
-    tables.create_table(spark, name, schema, key=key)
-
-
 def _write_nonempty(batch: DataFrame, table: str, gen: str, batch_id: int) -> None:
     """Write a micro-batch's rows unless there are none (watermark-only batches emit nothing)."""
     batch = batch.persist()
@@ -64,96 +34,9 @@ def _write_nonempty(batch: DataFrame, table: str, gen: str, batch_id: int) -> No
         batch.unpersist()
 
 
-def start_update_log(aggregated: DataFrame, table: str, checkpoint: str, generation: str = "g0") -> StreamingQuery:
-    """Append each batch's changed groups of an update-mode aggregation to `table`."""
-    gen = writer_generation(generation, checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_nonempty(batch, table, gen, batch_id)
-
-    return start_foreach_batch(aggregated, write, checkpoint, output_mode="update")
-
-
-def current_state(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
-    """The latest row per key of an update log."""
-    log = spark.table(table)
-    value_cols = [c for c in log.columns if c not in tables.INTERNAL]
-    return tables.latest_per_key(log.select(*value_cols, tables.BATCH_COL), key, [tables.BATCH_COL]).select(*value_cols)
-
-
-def running_totals(decoded: DataFrame) -> DataFrame:
-    vol = F.when(is_finite("volume"), F.col("volume").cast("double"))
-    return decoded.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("trades"),
-        F.coalesce(F.sum(vol), F.lit(0.0)).alias("volume"),
-        F.max("timestamp_unix").alias("last_time"),
-    )
-
-
-def bars_with_late_merge(decoded: DataFrame) -> DataFrame:
-    """One-minute bars, updated as trades arrive, late trades merged into their bars.
-
-    Ties in trade time are broken by broker time, then partition, then offset.
-    """
-    order = F.struct("timestamp_unix", "timestamp", "partition", "offset")
-    return (
-        usable(decoded)
-        .withColumn("minute_start", floor_ms("timestamp_unix", MINUTE_MS))
-        .groupBy("symbol", "minute_start")
-        .agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.sum(F.col("volume").cast("double")).alias("volume"),
-            F.count(F.lit(1)).alias("trades"),
-        )
-    )
-
-
-def windowed_vwap(decoded: DataFrame, width_ms: int = 300_000) -> DataFrame:
-    pv = F.col("price").cast("double") * F.col("volume").cast("double")
-    return (
-        usable(decoded)
-        .withColumn("window_start", floor_ms("timestamp_unix", width_ms))
-        .groupBy("symbol", "window_start")
-        .agg(F.sum(pv).alias("_pv"), F.sum(F.col("volume").cast("double")).alias("volume"), F.count(F.lit(1)).alias("trades"))
-        .select("symbol", "window_start", F.try_divide("_pv", "volume").alias("vwap"), "volume", "trades")
-    )
-
-
-def minute_counts(decoded: DataFrame, step_ms: int = MINUTE_MS) -> DataFrame:
-    """Trades per symbol and `step_ms` slice: the state behind sliding-window counts."""
-    return (
-        decoded.where(F.col("symbol").isNotNull() & F.col("timestamp_unix").isNotNull())
-        .groupBy("symbol", floor_ms("timestamp_unix", step_ms).alias("slice_start"))
-        .agg(F.count(F.lit(1)).alias("trades"))
-    )
-
-
-def sliding_counts(slices: DataFrame, width_ms: int = 600_000, step_ms: int = MINUTE_MS) -> DataFrame:
-    """Counts per symbol in windows [w, w + width) for every w that is a multiple of `step_ms`.
-
-    Built from per-slice counts: each slice adds its count to the
-    width/step windows covering it. The stream keeps one state row per
-    slice instead of one per window, and the expansion runs on counts, not
-    on trades.
-    """
-    starts = F.sequence(F.col("slice_start") - F.lit(width_ms - step_ms), F.col("slice_start"), F.lit(step_ms).cast("long"))
-    return (
-        slices.select("symbol", F.explode(starts).alias("window_start"), "trades")
-        .groupBy("symbol", "window_start")
-        .agg(F.sum("trades").alias("trades"))
-    )
-
-
 def watermarked_bars(records: DataFrame, watermark: str = "1 minute", width: str = "1 minute") -> DataFrame:
     """Bars closed by an event-time watermark (append mode); trades behind the watermark are dropped."""
-    decoded = (
-        records.select(*POSITION, "timestamp", decode_trade("value").alias("_t"))
-        .select(*POSITION, "timestamp", *[F.col(f"_t.{f}").alias(f) for f in TRADE_FIELDS])
-    )
-    trades = usable(decoded).withColumn("event_time", F.timestamp_millis("timestamp_unix"))
+    trades = usable(decoded_positions(records)).withColumn("event_time", F.timestamp_millis("timestamp_unix"))
     trades = trades.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(list(POSITION))
     order = F.struct("timestamp_unix", "timestamp", "partition", "offset")
     return (
