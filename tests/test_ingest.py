@@ -4,6 +4,8 @@ import hashlib
 import os
 import re
 import tempfile
+import threading
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -239,6 +241,53 @@ def test_stable_ids_rerun_replaces_rows(spark, sf0001):
     assert tables.scan_table(spark, table).count() == spark.table(table).count() == distinct
 
 
+def test_external_table_and_quarantine_in_small_batches(spark, sf0001, tmp_path):
+    """Clean records reach the external table once per id, the others the quarantine, also when all land twice."""
+    records = spark.read.parquet(f"{sf0001}/trade_messages.parquet")
+    for _ in range(2):
+        records.coalesce(1).write.mode("append").parquet(f"{tmp_path}/trade_messages.parquet")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS external_test LOCATION '{tmp_path}/tables'")
+    stored, batches = {}, []
+
+    def write(rows, batch_id):  # stands for a keyed table outside Spark
+        batches.append(batch_id)
+        stored.update((r.id, r) for r in rows.collect())
+
+    source = {"landed_dir": str(tmp_path), "landed_name": "trade_messages", "max_files_per_trigger": 1}
+    with pytest.raises(ValueError, match="stable"):
+        streams.run_trade_ingest(spark, "market_trades", write, f"{tmp_path}/none", **source)
+    streams.run_trade_ingest(
+        spark, "market_trades", write, f"{tmp_path}/checkpoint", ids="stable", quarantine="external_test.malformed", **source
+    )
+    model = [m.malformed_reason(r.value) for r in m.distinct_records(sf0001, "trade_messages").itertuples()]
+    assert len(batches) == 2
+    assert len(stored) == model.count(None)
+    reasons = sorted(r.reason for r in tables.scan_table(spark, "external_test.malformed").collect())
+    assert reasons == sorted(filter(None, model)) and reasons
+    spark.sql("DROP DATABASE external_test CASCADE")
+
+
+def test_ingest_runs_until_stopped(spark, sf0001, tmp_path):
+    """Without `available_now` the ingest goes on after it has caught up."""
+    done = []
+    run = threading.Thread(target=lambda: done.append(streams.run_trade_ingest(
+        spark, "market_trades", "endless_trades", f"{tmp_path}/checkpoint", landed_dir=sf0001, landed_name="trade_messages",
+        available_now=False,
+    )))
+    before = {q.id for q in spark.streams.active}
+    run.start()
+    deadline = time.monotonic() + 120
+    while not (started := [q for q in spark.streams.active if q.id not in before]) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    started[0].processAllAvailable()
+    assert not done and spark.table("endless_trades").count() == len(m.distinct_records(sf0001, "trade_messages"))
+    started[0].stop()
+    run.join(60)
+    assert done == [None]
+    spark.sql("DROP TABLE endless_trades")
+    spark.sql("DROP TABLE endless_trades_offsets")
+
+
 def test_recovery_sequence(spark, sf0001):
     """Crash after a write but before its commit, restart, new data, truncate, restart: each row stored once."""
     import glob

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import models as m
 from tests.compare import assert_same_rows, spark_rows
 from tickflow.operators import commits
-from tickflow.plans import topic
+from tickflow.plans import streams, topic
 
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
 
@@ -52,7 +52,7 @@ def test_malformed_messages(spark, request, which):
         c["records"] += 1
         if reason:
             c[reason] += 1
-    assert_same_rows(spark_rows(topic.malformed_message_quarantine(spark, d)), flagged)
+    assert_same_rows(spark_rows(streams.malformed_message_quarantine(spark, d)), flagged)
     rates = [
         (h, c["records"], c["empty"], c["not_utf8"], c["not_object"], c["bad_field"],
          (c["empty"] + c["not_utf8"] + c["not_object"] + c["bad_field"]) / c["records"])

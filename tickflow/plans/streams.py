@@ -64,7 +64,7 @@ def _person_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_trade_ingest(
     spark: SparkSession,
     topic: str,
-    table: str,
+    table: str | ingest.TableWriter,
     checkpoint: str,
     *,
     ids: str = "random",
@@ -72,19 +72,27 @@ def run_trade_ingest(
     commit_log: str | None = None,
     after_commits: DataFrame | None = None,
     dedup_horizon: str | None = None,
+    quarantine: str | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
     **source,
 ) -> None:
     """Load a trade topic into the keyed trade table, from the earliest offset, until caught up.
 
+    With `available_now=False` it runs until it is stopped, with a micro-batch every
+    `processing_time`, or at once without one. `table` can also write to an external
+    keyed table, and `quarantine` takes malformed records: see `ingest.start_trade_ingest`.
+
     `source` says where the topic is and how much of it one micro-batch takes, as
     in `read_topic`; `table` is created if missing; progress is kept in `checkpoint`, so a rerun on the
     same checkpoint continues where the last one committed.
     """
     records = read_topic(spark, topic, **source)
-    ingest.create_trade_table(spark, table, ids)
+    if not callable(table):
+        ingest.create_trade_table(spark, table, ids)
     q = ingest.start_trade_ingest(
         records, table, checkpoint, ids=ids, generation=generation, commit_log=commit_log, after_commits=after_commits,
-        dedup_horizon=dedup_horizon,
+        dedup_horizon=dedup_horizon, quarantine=quarantine, available_now=available_now, processing_time=processing_time,
     )
     await_completion(q)
 
@@ -111,6 +119,17 @@ def trade_topic_to_table_stable(spark: SparkSession, data_dir: str) -> DataFrame
     return tables.scan_table(spark, table).select(*TRADE_COLUMNS)
 
 
+def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only clean records into the trade table; what went to the quarantine instead, with the first reason."""
+    ws = Workspace.new(spark, "trade-quarantine")
+    quarantine = ws.table("malformed")
+    run_trade_ingest(
+        spark, TRADE_TOPIC, ws.table("trades"), ws.checkpoint("ingest"), landed_dir=data_dir, landed_name="trade_messages",
+        quarantine=quarantine,
+    )
+    return tables.scan_table(spark, quarantine).select("partition", "offset", "reason", "payload")
+
+
 def ingest_batch_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Rows, offsets and wall time per micro-batch and partition of the trade ingest, from its own commit log."""
     ws = Workspace.new(spark, "ingest-metrics")
@@ -265,9 +284,11 @@ def start_live_feed(
     frames: DataFrame,
     subscriptions: DataFrame,
     topic_table: str,
-    table: str,
+    table: str | ingest.TableWriter,
     checkpoints: str,
     *,
+    ids: str = "random",
+    quarantine: str | None = None,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -276,17 +297,21 @@ def start_live_feed(
     Returns both queries, publisher first. They run until stopped and go on from
     `checkpoints` when started again; missing tables are created. The ingest
     starts a micro-batch every `processing_time` (at once by default), of at most
-    `max_files_per_trigger` files of the topic.
+    `max_files_per_trigger` files of the topic. `table`, `ids` and `quarantine` are as
+    in `ingest.start_trade_ingest`.
     """
     spark = frames.sparkSession
     tables.create_table(spark, topic_table, publish.LANDED_TOPIC_SCHEMA)
-    ingest.create_trade_table(spark, table)
+    if not callable(table):
+        ingest.create_trade_table(spark, table, ids)
     trigger = {"available_now": False, "processing_time": processing_time}
     publisher = publish.start_publish_to_table(
         frames_to_messages(frames, subscriptions), TRADE_TOPIC, topic_table, f"{checkpoints}/publish", **trigger
     )
     records = read_topic(spark, TRADE_TOPIC, table=topic_table, max_files_per_trigger=max_files_per_trigger)
-    return publisher, ingest.start_trade_ingest(records, table, f"{checkpoints}/ingest", **trigger)
+    return publisher, ingest.start_trade_ingest(
+        records, table, f"{checkpoints}/ingest", ids=ids, quarantine=quarantine, **trigger
+    )
 
 
 def finish_live_feed(publisher: StreamingQuery, loader: StreamingQuery) -> None:

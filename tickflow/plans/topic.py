@@ -32,11 +32,6 @@ def assign_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.assign_stable_ids(_trades(spark, data_dir), "g0")
 
 
-def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose payload does not decode cleanly, with the first reason."""
-    return topic.malformed_message_quarantine(_trades(spark, data_dir))
-
-
 def malformed_rate_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of undecodable records by reason, and their share."""
     return topic.malformed_rate_per_hour(_trades(spark, data_dir)).select(

@@ -7,6 +7,8 @@ query start.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,6 +58,16 @@ def start_cassandra_append(df: DataFrame, keyspace: str, table: str, checkpoint:
     )
 
 
+def cassandra_writer(spark: SparkSession, keyspace: str, table: str) -> Callable[[DataFrame, int], None]:
+    """For `start_trade_ingest`: writes each micro-batch to an existing Cassandra table, where equal keys replace each other."""
+    require_connector(spark, CASSANDRA_FORMAT)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.format(CASSANDRA_FORMAT).mode("append").options(**cassandra_options(keyspace, table)).save()
+
+    return write
+
+
 def jdbc_properties(user: str | None = None, password: str | None = None, driver: str | None = None) -> dict[str, str]:
     props = {}
     if user is not None:
