@@ -18,13 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow import tables
 from tickflow.functions.ids import stable_id
 from tickflow.functions.messages import decode_trade
-from tickflow.operators.commits import skipped_records
+from tickflow.operators.commits import skipped_ranges, skipped_records
 from tickflow.operators.frames import frames_to_messages
 from tickflow.plans import PERSON_TOPIC, TRADE_TOPIC
 from tickflow.schemas import POSITION, FRAME_SCHEMA, PERSON_FIELDS, TOPIC_SCHEMA, TRADE_FIELDS
 from tickflow.session import new_namespace, new_run_dir
-from tickflow.sources.files import read_landed, read_landed_stream
+from tickflow.sources.files import landed_path, read_landed, read_landed_stream
 from tickflow.sources.topic import read_topic
+from tickflow.sources.topic_files import files_with_offsets, index_files
 from tickflow.streaming import aggregates as agg
 from tickflow.streaming import ingest, parts, persons, publish
 from tickflow.streaming.runner import await_completion
@@ -154,7 +155,9 @@ def skipped_offset_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.new(spark, "skipped-backfill")
     table = ws.table("trades")
     ingest.create_trade_table(spark, table, "stable")
-    backfill_skipped(read_landed(spark, data_dir, "trade_messages"), read_landed(spark, data_dir, "ingest_offsets"), table)
+    commits, index = read_landed(spark, data_dir, "ingest_offsets"), ws.table("topic_files")
+    index_files(spark, landed_path(data_dir, "trade_messages"), index)
+    backfill_skipped(files_with_offsets(spark, index, skipped_ranges(commits)), commits, table)
     position = [F.col(f"source_{c}").alias(c) for c in POSITION]
     return tables.scan_table(spark, table).select(*position, *TRADE_COLUMNS)
 
@@ -289,6 +292,7 @@ def start_live_feed(
     *,
     ids: str = "random",
     quarantine: str | None = None,
+    partitions: int = 1,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -298,7 +302,7 @@ def start_live_feed(
     `checkpoints` when started again; missing tables are created. The ingest
     starts a micro-batch every `processing_time` (at once by default), of at most
     `max_files_per_trigger` files of the topic. `table`, `ids` and `quarantine` are as
-    in `ingest.start_trade_ingest`.
+    in `ingest.start_trade_ingest`. The topic gets `partitions` partitions.
     """
     spark = frames.sparkSession
     tables.create_table(spark, topic_table, publish.LANDED_TOPIC_SCHEMA)
@@ -306,7 +310,7 @@ def start_live_feed(
         ingest.create_trade_table(spark, table, ids)
     trigger = {"available_now": False, "processing_time": processing_time}
     publisher = publish.start_publish_to_table(
-        frames_to_messages(frames, subscriptions), TRADE_TOPIC, topic_table, f"{checkpoints}/publish", **trigger
+        frames_to_messages(frames, subscriptions), TRADE_TOPIC, topic_table, f"{checkpoints}/publish", partitions=partitions, **trigger
     )
     records = read_topic(spark, TRADE_TOPIC, table=topic_table, max_files_per_trigger=max_files_per_trigger)
     return publisher, ingest.start_trade_ingest(

@@ -18,12 +18,12 @@ LANDED_TOPIC_SCHEMA = T.StructType(
 OFFSETS_PER_FRAME = 1 << 20
 
 
-def topic_records(messages: DataFrame, topic: str) -> DataFrame:
+def topic_records(messages: DataFrame, topic: str, partitions: int = 1) -> DataFrame:
     """Unkeyed topic records of `message` text, with the frame position carried alongside.
 
-    All go to partition 0. The offset follows from the frame id and the position
-    in the frame, so a message published again keeps it; offsets in between stay
-    unused. The record's time is that of the frame's arrival. A position beyond
+    The messages of a frame go to one of `partitions` partitions. That and the offset
+    follow from the frame id and the position in the frame, so a message published
+    again keeps both; offsets in between stay unused. The record's time is that of the frame's arrival. A position beyond
     the offsets of its frame fails the batch.
     """
     offset = F.when(F.col("pos") < OFFSETS_PER_FRAME, F.col("frame_id") * OFFSETS_PER_FRAME + F.col("pos"))
@@ -31,7 +31,7 @@ def topic_records(messages: DataFrame, topic: str) -> DataFrame:
         F.lit(None).cast("binary").alias("key"),
         F.encode("message", "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition"),
+        F.pmod("frame_id", F.lit(partitions)).cast("int").alias("partition"),
         F.coalesce(offset, F.raise_error(F.lit("frame with too many trades")).cast("long")).alias("offset"),
         F.col("received_at").alias("timestamp"),
         F.lit(0).alias("timestampType"),
@@ -54,16 +54,16 @@ def publish_kafka(messages: DataFrame, topic: str, servers: str, checkpoint: str
 
 
 def start_publish_to_table(
-    messages: DataFrame, topic: str, table: str, checkpoint: str, generation: str = "g0", **trigger
+    messages: DataFrame, topic: str, table: str, checkpoint: str, generation: str = "g0", partitions: int = 1, **trigger
 ) -> StreamingQuery:
     """Stream messages into a landed-topic table, one partition per micro-batch (replay-safe).
 
-    `trigger` takes `available_now` and `processing_time`, as in `start_foreach_batch`.
+    `partitions` must stay the same for as long as the topic is kept. `trigger` takes `available_now` and `processing_time`, as in `start_foreach_batch`.
     """
     gen = writer_generation(generation, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write_batch(topic_records(batch, topic), table, gen, batch_id)
+        tables.write_batch(topic_records(batch, topic, partitions), table, gen, batch_id)
 
     return start_foreach_batch(messages, write, checkpoint, **trigger)
 
