@@ -11,7 +11,7 @@ import pytest
 from tickflow.llm import filter_audit
 from tickflow.llm.filter_audit import audit_filters, corpus_filter_audit
 from tickflow.llm.line_dedup import corpus_line_dedup, drop_repeated_lines, keep_bitmaps
-from tickflow.llm.spelling_variants import count_words, spelling_variants
+from tickflow.llm.spelling_variants import count_words, near_words, spelling_variants
 
 DOCS = "doc_id long, text string, source string"
 
@@ -51,6 +51,13 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
     assert spelling_variants(vocabulary.limit(0)).count() == 0
 
 
+def test_lists_of_edits_are_never_broadcast(spark):
+    """However small the vocabulary is, its edits may not fit in the memory of one process."""
+    vocabulary = spark.createDataFrame([("house", 9), ("houses", 3)], "word string, n long")
+    plan = near_words(vocabulary, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_are_counted_in_whole_texts(spark):
     texts = ["Hello hello HELLO, wörld WÖRLD Übung", None, "", "123 hello_world " * 3, "word1word " * 40_000]
     docs = spark.createDataFrame([(t, 7) for t in texts], "text string, n int")

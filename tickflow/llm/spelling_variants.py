@@ -121,13 +121,17 @@ def one_edit_apart(words: pd.Series, others: pd.Series) -> pd.Series:
 
 
 def near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
-    """(word, n, near, near_n) for all pairs of words in `vocabulary` (word, n) that are one edit apart, both ways round."""
-    reduced = hashed(vocabulary, symbols, edits=False).withColumnsRenamed({"word": "near", "n": "near_n"})
+    """(word, n, near, near_n) for all pairs of words in `vocabulary` (word, n) that are one edit apart, both ways round.
+
+    The lists of edits are hundreds of times as large as the stored vocabulary, by
+    whose size Spark would judge them; the merge hints keep them from being broadcast.
+    """
+    reduced = hashed(vocabulary, symbols, edits=False).withColumnsRenamed({"word": "near", "n": "near_n"}).hint("merge")
     edited = hashed(vocabulary, symbols, edits=True).withColumn("keys", F.array_distinct("keys"))
     is_long = F.char_length("word") > LONG_WORD
     pairs = edited.where(~is_long).select("word", "n", F.explode("keys").alias("key")).join(reduced, "key")
     # A long word has so many edits that only its hash goes with them; the word is fetched for the pairs found.
-    long_words = vocabulary.where(is_long).withColumn("ref", F.xxhash64("word"))
+    long_words = vocabulary.where(is_long).withColumn("ref", F.xxhash64("word")).hint("merge")
     long_edits = edited.where(is_long).select(F.xxhash64("word").alias("ref"), "keys")
     long_pairs = long_edits.select("ref", F.explode("keys").alias("key")).join(reduced, "key").join(long_words, "ref")
     near = pairs.where(F.levenshtein("word", "near", 1) == 1)
@@ -142,7 +146,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     """
     step = materialize(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("moved")), "word-forms")
     while not step.where("moved").isEmpty():
-        onward = step.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        onward = step.select(F.col("word").alias("root"), F.col("root").alias("further")).hint("merge")
         step = materialize(
             step.join(onward, "root", "left").select(
                 "word", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved")
@@ -168,13 +172,13 @@ def spelling_variants(vocabulary: DataFrame, dominance: int = DOMINANCE) -> Data
     near = near_words(words, symbols).groupBy("word").agg(F.count("*").alias("n_near"), best)
     taken = -F.col("best.order") >= dominance * F.col("n")
     judged = materialize(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
             F.when(taken, F.col("best.near")).alias("form"), F.when(taken, -F.col("best.order")).alias("form_n"),
         ),
         "near-words",
     )
     roots = follow_forms(judged.where("form IS NOT NULL"))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
