@@ -421,3 +421,14 @@ def test_published_topic_reaches_the_trade_table(spark, sf0001):
     assert stored.select("id").distinct().count() == stored.count() == tables.scan_table(spark, topic).count()
     direct = streams.feed_frames_to_trade_table(spark, sf0001).select(*TRADE_FIELDS)
     assert_same_rows(spark_rows(stored.select(*TRADE_FIELDS)), spark_rows(direct))
+
+
+def test_small_batches_write_few_files(spark, sf0001):
+    """However many partitions a shuffle of the session has."""
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stored = streams.trade_topic_to_table(spark, sf0001)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert stored.count() > 40
+    assert len(stored.inputFiles()) < 8
