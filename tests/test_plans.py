@@ -38,6 +38,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     assert "IsNotNull(symbol)" in scan and "IsNotNull(timestamp_unix)" in scan
 
 
+def test_payloads_are_parsed_once(spark, sf0001):
+    """Parsing is nearly all the work of judging a record."""
+    assert plan_text(topic.malformed_rate_per_hour(spark, sf0001)).split("\n\n")[0].lower().count("parsejson") == 1
+
+
 def test_subscription_filter_is_a_broadcast_semi_join(spark, sf0001):
     text = plan_text(market.filter_subscribed_symbols(spark, sf0001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text

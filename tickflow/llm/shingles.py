@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickflow.functions.common import bound
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 
@@ -15,11 +17,6 @@ def words(text: str | Column) -> Column:
     return F.filter(F.split(lower, WHITE_SPACE), lambda w: w != "")
 
 
-def bound(value: Column, use) -> Column:
-    """`use(value)`, with `value` computed once however often `use` mentions it in a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
 def word_hashes(text: str | Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
