@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import fingerprints, licenses
 from tickflow.llm.grouping import connected_groups
-from tickflow.llm.near_duplicates import SLOTS, band_shape, drop_near_duplicates, near_duplicate_groups, super_minhash
+from tickflow.llm.near_duplicates import SLOTS, band_shape, drop_near_duplicates, near_duplicate_groups, sift_crowd, super_minhash
 from tickflow.llm.quality_classifier import corpus_quality_scores, score_documents
 from tickflow.llm.quality_rules import RuleLimits, count_text, judge_documents, keep_good_documents
 
@@ -270,3 +270,13 @@ def test_documents_of_probably_low_quality_are_dropped(spark, tmp_path):
     doubtful = [found[i].quality_score for i in range(602, 900, 3)]
     assert 0.25 < sum(doubtful) / len(doubtful) < 0.5
     assert [sum(found[i].kept for i in range(600 + kind, 900, 3)) for kind in range(3)] == [100, 0, 0]
+
+
+def test_crowded_documents_are_joined_once_each(spark):
+    """Not once per bucket: a large group of near copies shares many buckets."""
+    members = spark.createDataFrame([(d, b, d) for d in (1, 2) for b in range(20)], "doc_id long, bucket long, group_id long")
+    sets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2, 3, 4])], "doc_id long, set array<long>")
+    able, _, (_, facts) = sift_crowd(members, sets, 80)
+    assert facts.count() == 2
+    assert able._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert facts.select(F.size("buckets")).distinct().collect() == [(20,)]

@@ -131,17 +131,18 @@ def sift_crowd(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataF
     members whose bound is too low loses no link. Column `rare` counts the rare
     shingles of a member: the fewer, the more typical it is.
     """
-    held = sets.join(members.select("doc_id", "group_id").distinct(), "doc_id")
+    # One row per document, with its buckets, so that no join repeats it.
+    held = sets.join(members.groupBy("doc_id", "group_id").agg(F.collect_set("bucket").alias("buckets")), "doc_id")
     shingle = held.select("doc_id", F.explode("set").alias("shingle"))
     holders = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
     rare = materialize(shingle.join(holders, "shingle"), "rare-shingles")
     facts = materialize(
-        held.select("doc_id", "group_id", F.size("set").alias("size"))
+        held.select("doc_id", "group_id", "buckets", F.size("set").alias("size"))
         .join(rare.groupBy("doc_id").agg(F.count("*").alias("rare")), "doc_id", "left").fillna(0, ["rare"]),
         "set-sizes",
     )
 
-    sized = members.join(facts.drop("group_id"), "doc_id")
+    sized = facts.select("doc_id", "group_id", "size", "rare", F.explode("buckets").alias("bucket"))
     least = sized.groupBy("bucket").agg(F.min("size").alias("least"))
     union = F.greatest("size", F.col("rare") + F.col("least"))
     able = sized.join(least, "bucket").where(100 * (F.col("size") - F.col("rare")) >= percent * union)
