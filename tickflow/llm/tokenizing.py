@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 # A space belongs to the piece after it unless another white space follows.
 PIECE_START = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r" (?!\S)")
-REMEMBERED_PIECES = 600_000  # about 150 MB
+REMEMBERED_PIECES = 250_000  # about 65 MB, which a worker keeps between tasks
 REMEMBERED_LENGTH = 48
 ENCODED_AT_ONCE = 256  # an encoding takes far more memory than its ids
 SPACE = "\u0120"  # how byte-level tokens write a space
