@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.llm.tokenizing import batches_of_text, default_tokenizer, text_encoder
+from tickflow.llm.tokenizing import default_tokenizer, lists_of_rows, text_encoder
 from tickflow.session import new_run_dir
 from tickflow.sources.files import read_landed
 
@@ -170,9 +170,8 @@ def write_token_files(
         encoder, end = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         name = f"tokens-{shard:06d}-{uuid.uuid4().hex[:12]}.bin"
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in batches_of_text(texts):
-                for doc_id, found in zip(ids[a:b], encoder.encode(texts[a:b])):
+            for doc_ids, texts in lists_of_rows(batch):
+                for doc_id, found in zip(doc_ids, encoder.encode(texts)):
                     if writer is None:
                         store, path = fs.FileSystem.from_uri(folder)
                         store.create_dir(path, recursive=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -71,7 +72,7 @@ class TextEncoder:
         """The ids of each text, given as its pieces."""
         heads = [np.array(x, "<u4").tobytes() for x in self._ids(pc.list_element(pieces, 0).to_pylist())]
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist takes over ten times as long
         new = [w for w in distinct if w not in self.known]
         self.known.update(zip(new, self._encode_words(new)))
         ids = pa.array([self.known[w] for w in distinct], pa.binary()).take(coded.indices)
@@ -119,3 +120,15 @@ def batches_of_text(texts: list, max_chars: int = 1_000_000):
             start, chars = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def lists_of_rows(batch: pa.RecordBatch, max_bytes: int = 2_000_000) -> Iterator[tuple[list, list]]:
+    """The columns (doc_id, text) of `batch` as lists, with about `max_bytes` of text at a time.
+
+    So only few texts are in memory twice, and their frequent words are looked up once.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(batch)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            yield batch.column(0).slice(a, b - a).to_pylist(), batch.column(1).slice(a, b - a).to_pylist()
