@@ -10,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.tokenizing import batches_of_text, default_tokenizer, text_encoder
+from tickflow.llm.tokenizing import default_tokenizer, lists_of_rows, text_encoder
 from tickflow.session import materialize
 from tickflow.sources.files import read_landed
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 16_384
-ROWS_AT_ONCE = 500
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -33,27 +32,24 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        for whole in batches:
-            for at in range(0, len(whole), ROWS_AT_ONCE):  # so that few texts are in memory twice
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                for a, b in batches_of_text(texts):
-                    rows = []
-                    for doc_id, found in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
-                        ids = found + end
-                        n = len(ids) // 4
-                        first = n % capacity or capacity
-                        cuts = [0, *range(first, n + 1, capacity)]
-                        rows += [
-                            (doc_id, i, s, e - s, ids[4 * s : 4 * e])
-                            for i, (s, e) in enumerate(zip(cuts, cuts[1:]))
-                        ]
-                    columns = list(zip(*rows))
-                    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, types)],
-                        ["doc_id", "piece", "start", "length", "ids"],
-                    )
+        for batch in batches:
+            for doc_ids, texts in lists_of_rows(batch):
+                rows = []
+                for doc_id, found in zip(doc_ids, encoder.encode(texts)):
+                    ids = found + end
+                    n = len(ids) // 4
+                    first = n % capacity or capacity
+                    cuts = [0, *range(first, n + 1, capacity)]
+                    rows += [
+                        (doc_id, i, s, e - s, ids[4 * s : 4 * e])
+                        for i, (s, e) in enumerate(zip(cuts, cuts[1:]))
+                    ]
+                columns = list(zip(*rows))
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types)],
+                    ["doc_id", "piece", "start", "length", "ids"],
+                )
 
     wanted = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return wanted.mapInArrow(cut, PIECE_SCHEMA)
