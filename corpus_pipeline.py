@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.llm import near_duplicates, packing, quality_classifier, quality_rules
 from tickflow.llm.tokenizing import default_tokenizer
-from tickflow.session import materialize
+from tickflow.session import materialize, release
 from tickflow.sources.files import read_landed
 
 
@@ -44,8 +44,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over `documents`; each stage's result is stored before the next begins."""
+    """All stages over `documents`; each stage's result is stored, and deleted once that of the next is there."""
     docs = read_landed(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        before, docs = docs, materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        release(before)
     return docs

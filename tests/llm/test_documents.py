@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import fingerprints, licenses
 from tickflow.llm.grouping import connected_groups
-from tickflow.llm.near_duplicates import SLOTS, band_shape, drop_near_duplicates, near_duplicate_groups, sift_crowd, super_minhash
+from tickflow.llm.near_duplicates import (
+    SLOTS,
+    band_shape,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    rows_with_ids,
+    sift_crowd,
+    super_minhash,
+)
 from tickflow.llm.quality_classifier import corpus_quality_scores, score_documents
 from tickflow.llm.quality_rules import RuleLimits, count_text, judge_documents, keep_good_documents
+from tickflow.session import materialize_buckets, release
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -280,3 +289,45 @@ def test_crowded_documents_are_joined_once_each(spark):
     assert facts.count() == 2
     assert able._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
     assert facts.select(F.size("buckets")).distinct().collect() == [(20,)]
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Lists of a few thousand numbers are too large to send to each task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "24k")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def planned(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_stay_where_they_are_when_copies_are_dropped(spark, small_broadcasts):
+    text = F.concat_ws(" ", *[F.hash("doc_id", F.lit(i)) for i in range(12)])
+    docs = spark.range(8000).select(F.col("id").alias("doc_id")).withColumn("text", text)
+    left = drop_near_duplicates(docs.union(docs.where("doc_id < 10")))
+    assert "Exchange hashpartitioning" not in planned(left)
+    assert left.count() == left.distinct().count() == 8000
+
+
+def test_rows_are_found_by_any_whole_number(spark):
+    numbers = [None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**33, 2**33 + 5, 2**63 - 1]
+    rows = spark.createDataFrame([(n, "x") for n in numbers] * 2, "doc_id long, text string")
+    for wanted in (numbers[::2], numbers[1::2], []):
+        ids = spark.createDataFrame([(n,) for n in wanted] * 3, "id long")
+        found = [r.doc_id for r in rows_with_ids(rows, "doc_id", ids).collect()]
+        assert sorted(found) == sorted([n for n in wanted if n is not None] * 2)
+
+
+def test_joins_leave_stored_buckets_in_place(spark, small_broadcasts):
+    tables = spark.catalog.listTables()
+    rows = spark.range(20000).withColumn("other", F.col("id") * 2)
+    plain, dealt = materialize_buckets(rows, "numbers", "id")
+    assert spark.catalog.listTables() == tables
+    joined = rows.select("id").join(dealt, "id")
+    assert planned(joined).count("Exchange") == 1
+    assert joined.count() == plain.count() == 20000
+    assert joined.where("other != 2 * id").isEmpty()
+    release(plain)
