@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.grouping import connected_groups
 from tickflow.llm.shingles import shingle_set
-from tickflow.session import materialize, materialize_buckets, release
+from tickflow.session import materialize, release
 from tickflow.sources.files import read_landed
 
 SLOTS = 337  # a prime
@@ -122,13 +122,10 @@ def rows_with_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return rows.join(masks, (block(column) == F.col("id_block")) & (F.getbit("id_mask", place(column)) == 1), "left_semi")
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
-    """The `pairs` (a, b) whose full shingle sets have at least `percent` % in common.
-
-    `dealt` are the `sets` in buckets by doc_id. A document may be the `b` of very many pairs, but not the `a`.
-    """
-    left = dealt.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a"))
-    right = rows_with_ids(sets, "doc_id", pairs.select("b")).select(F.col("doc_id").alias("b"), F.col("set").alias("set_b"))
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The `pairs` (a, b) whose full shingle sets have at least `percent` % in common."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(left, "a").join(right, "b")
@@ -207,9 +204,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     counted = materialize(signed.select("doc_id", "n_shingles"), "shingle-counts")
     release(signed)
 
-    texts = rows_with_ids(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id"))
-    sets, dealt = materialize_buckets(
-        texts.dropDuplicates(["doc_id"]).select("doc_id", shingle_set("text", words).alias("set")), "shingle-sets", "doc_id"
+    candidates = materialize(members.select("doc_id").distinct(), "candidates")
+    sets = materialize(
+        docs.select(F.col("doc_id").cast("long"), "text").join(candidates, "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"]).select("doc_id", shingle_set("text", words).alias("set")),
+        "shingle-sets",
     )
 
     links = groups = None
@@ -230,7 +229,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         pairs = pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b"))
         crowd, used = None, [open_buckets, left]
         if not open_buckets.where("crowded").isEmpty():
-            able, close, behind = sift_crowd(left.where("crowded").drop("crowded"), dealt, percent)
+            able, close, behind = sift_crowd(left.where("crowded").drop("crowded"), sets, percent)
             able = materialize(able.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS_GROW**turn))), "crowd")
             used += [able, *behind]
             hubs = able.groupBy("bucket", "lot").agg(
@@ -240,9 +239,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             pairs = pairs.unionByName(met.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))).unionByName(close)
             # A hub has met all others of its bucket.
             crowd = able.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti").select("doc_id", "bucket")
-        pairs = materialize(pairs.distinct(), "pairs")
-        found = confirmed_links(pairs, sets, dealt, percent)
-        used += [pairs, links]
+        found = confirmed_links(pairs.distinct(), sets, percent)
+        used.append(links)
         links = materialize(links.unionByName(found) if links else found, "confirmed-links")
         groups = connected_groups(links).withColumnsRenamed({"member": "doc_id"})
         if crowd is None:
@@ -255,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         )
         release(*filter(None, used))
         turn += 1
-    release(members, sets)
+    release(members, candidates, sets)
 
     if groups is None:
         groups = copied.select("doc_id", F.col("first_id").alias("group_id")).limit(0)
